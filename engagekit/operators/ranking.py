@@ -51,7 +51,13 @@ def rank_within_groups(df: DataFrame, group: Sequence[str], value: str,
     ranks = hist.select(*keys, value,
                         (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1)
                         .cast("int").alias(rank_col))
-    return df.join(ranks, [*keys, value], "inner")
+    # Null-safe equality, so a NULL group (such as an unknown region) is ranked too.
+    r = ranks.select(*[F.col(c).alias(f"_r_{c}") for c in [*keys, value]], rank_col)
+    cond = None
+    for c in [*keys, value]:
+        eq = df[c].eqNullSafe(r[f"_r_{c}"])
+        cond = eq if cond is None else cond & eq
+    return df.join(r, cond, "inner").drop(*[f"_r_{c}" for c in [*keys, value]])
 
 
 def running_position(df: DataFrame, order: Sequence[Column], value: str,
