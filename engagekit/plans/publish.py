@@ -151,8 +151,11 @@ def publish_outputs(spark: SparkSession, raw: RawExports, out_dir: str,
         stored = [(f.name, f.dataType) for f in readback.schema.fields]
         if stored != [(f.name, f.dataType) for f in CATEGORY_SCHEMA.fields]:
             raise ReadBackMismatch(f"category schema changed: {readback.schema}")
-        differs = (readback.exceptAll(category).limit(1).count()
-                   + category.exceptAll(readback).limit(1).count())
+        # The summary has one row per category, so equal row counts plus no
+        # row missing on either side means the read-back equals the rows written.
+        differs = (readback.count() != category.count()
+                   or readback.subtract(category).limit(1).count() > 0
+                   or category.subtract(readback).limit(1).count() > 0)
         if differs:
             raise ReadBackMismatch("category summary read back differs from the written rows")
     report = read_parquet(spark, f"{out_dir}/parquet/{CREATOR_DIR}", CREATOR_BY_PROFILE_SCHEMA)

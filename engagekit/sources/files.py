@@ -20,13 +20,16 @@ _CSV_WRITE_OPTIONS = {
     "emptyValue": '""',
     "nullValue": "",
 }
+# On read, an unquoted empty field is NULL and a quoted "" the empty string.
+# The NULL marker is set to a NUL character: with the default marker "" a
+# quoted empty string would read back as NULL too.
 _CSV_READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
-    "nullValue": "",
+    "nullValue": "\u0000",
 }
 
 
