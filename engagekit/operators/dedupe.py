@@ -9,17 +9,27 @@ from pyspark.sql import functions as F
 
 
 def require(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop rows where any of ``columns`` is NULL."""
-    return df.dropna(how="any", subset=list(columns))
+    """Drop rows where any of ``columns`` is NULL.
+
+    Written as IS NOT NULL conditions (rather than ``dropna``) so that they
+    reach the Parquet scan as pushed filters.
+    """
+    cond = None
+    for c in columns:
+        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
+    return df if cond is None else df.where(cond)
 
 
 def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key, for tables whose rows sharing a key are copies.
 
-    Partial aggregation runs before the shuffle, so repeated rows are
-    collapsed on the map side; no key can hold more rows than its copies.
+    Because copies are identical, removing duplicate rows keeps exactly one
+    row per key. Grouping on the whole row runs as a hash aggregation with
+    map-side combining (``dropDuplicates(keys)`` would need a sort-based
+    ``first`` per column); a key holds at most its few copies, so there is
+    no hot group.
     """
-    return df.dropDuplicates(list(keys))
+    return df.distinct()
 
 
 def least_row_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
