@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -40,3 +40,18 @@ def spread_by_key(df: DataFrame, key: str, pieces: int, salt_from: str) -> DataF
     """
     salt = F.pmod(F.xxhash64(F.col(salt_from)), F.lit(pieces))
     return df.repartition(F.col(key), salt)
+
+
+def hash_partition_report(df: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Rows each of ``partitions`` hash partitions on ``key`` would receive.
+
+    The partition of a row is computed explicitly (Spark's own hash of the
+    key modulo the count), so the report is the same under any physical
+    layout. Returns partition_id, rows and share of all rows, for every
+    partition that receives rows.
+    """
+    part = F.pmod(F.hash(F.col(key)), F.lit(partitions)).alias("partition_id")
+    counts = df.groupBy(part).agg(F.count(F.lit(1)).alias("rows"))
+    # At most ``partitions`` rows reach this window.
+    share = F.col("rows") / F.sum("rows").over(Window.partitionBy())
+    return counts.select("partition_id", "rows", share.cast("double").alias("share"))

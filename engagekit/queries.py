@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from engagekit.functions.times import event_time_format, parse_event_time, parse_join_date
+from engagekit.operators.layout import hash_partition_report
 from engagekit.operators.sampling import bernoulli_sample
 from engagekit.plans import activity as act
 from engagekit.plans import cleaning, creators, merge, publish, quality, summaries, timeline
@@ -290,6 +291,12 @@ def activity_key_skew(spark: SparkSession, root: str) -> DataFrame:
     return quality.activity_key_skew(_activity(spark, root))
 
 
+def activity_partition_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per partition if the activity table were hash-partitioned into
+    200 partitions by post_id, as a join on post_id would shuffle it."""
+    return hash_partition_report(_activity(spark, root), "post_id", 200)
+
+
 # Publishing runs
 
 def engagement_reporting_run(spark: SparkSession, root: str) -> DataFrame:
