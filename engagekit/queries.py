@@ -19,7 +19,7 @@ from engagekit.plans import posts as posts_plan
 from engagekit.session import new_run_dir
 from engagekit.sources.exports import load_exports
 from engagekit.sources.files import read_parquet, write_parquet
-from engagekit.sources.landing import land_export_batches
+from engagekit.sources.landing import land_export_batches, land_export_files
 from engagekit.sources.schemas import ENGAGEMENT_SCHEMA
 from engagekit.streaming import jobs
 
@@ -347,9 +347,12 @@ def profile_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
 def _stream_inputs(spark: SparkSession, root: str, job: str):
     raw = load_exports(spark, root)
     work = new_run_dir(spark, job)
-    land_export_batches(raw.engagement, f"{work}/landing")
-    enriched = act.enrich_posts(cleaning.clean_posts(raw.posts), cleaning.clean_users(raw.users))
-    settings = jobs.StreamSettings(checkpoint_dir=f"{work}/checkpoint", max_files_per_trigger=64)
+    land_export_files(raw.engagement, f"{work}/landing")
+    # The static side is cleaned and joined once and read back from a written
+    # snapshot, instead of being recomputed in every micro-batch.
+    enriched = merge.save_enriched_posts(cleaning.clean_posts(raw.posts),
+                                         cleaning.clean_users(raw.users), f"{work}/enriched_posts")
+    settings = jobs.StreamSettings(checkpoint_dir=f"{work}/checkpoint", max_files_per_trigger=4)
     return work, enriched, settings
 
 
@@ -374,7 +377,7 @@ def stream_hourly_windows_with_lateness(spark: SparkSession, root: str) -> DataF
 def stream_event_dedupe(spark: SparkSession, root: str) -> DataFrame:
     raw = load_exports(spark, root)
     work = new_run_dir(spark, "stream-dedupe")
-    land_export_batches(raw.engagement, f"{work}/landing")
-    settings = jobs.StreamSettings(checkpoint_dir=f"{work}/checkpoint", max_files_per_trigger=64)
+    land_export_files(raw.engagement, f"{work}/landing")
+    settings = jobs.StreamSettings(checkpoint_dir=f"{work}/checkpoint", max_files_per_trigger=4)
     jobs.dedupe_engagement(spark, f"{work}/landing", f"{work}/unique", settings)
     return read_parquet(spark, f"{work}/unique", ENGAGEMENT_SCHEMA)

@@ -27,7 +27,6 @@ from engagekit.functions.text import lenient_int, normalize_text
 from engagekit.functions.times import epoch_micros_of_wall_clock, hour_start, parse_event_time
 from engagekit.plans.activity import ACTIVITY_COLUMNS, attach_events
 from engagekit.plans.cleaning import ENGAGEMENT_COLUMNS
-from engagekit.sources.landing import LANDED_SCHEMA
 from engagekit.sources.schemas import ENGAGEMENT_SCHEMA, REQUIRED_COLUMNS
 
 
@@ -36,14 +35,14 @@ class StreamSettings:
     """Where a streaming job keeps its state and how much it reads per batch."""
 
     checkpoint_dir: str
-    max_files_per_trigger: int = 1
+    max_files_per_trigger: int = 4
     dedupe_watermark: str | None = None
 
 
 def read_engagement_stream(spark: SparkSession, landing_dir: str,
                            max_files_per_trigger: int = 1) -> DataFrame:
     """The landed engagement files as a stream, oldest files first."""
-    return (spark.readStream.schema(LANDED_SCHEMA)
+    return (spark.readStream.schema(ENGAGEMENT_SCHEMA)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .option("latestFirst", False)
             .parquet(landing_dir))

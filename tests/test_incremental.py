@@ -3,7 +3,7 @@
 from engagekit.plans import cleaning, merge
 from engagekit.plans.activity import build_activity, enrich_posts
 from engagekit.sources.exports import load_exports
-from engagekit.sources.landing import export_days, land_export_batches
+from engagekit.sources.landing import export_days, land_export_batches, land_export_files
 from engagekit.sources.files import read_parquet
 from engagekit.streaming import jobs
 
@@ -50,14 +50,14 @@ def test_streams_survive_restart_with_new_files(spark, small, workdir):
     half = days[: len(days) // 2]
     landing = f"{workdir}/landing"
     enriched = enrich_posts(cleaning.clean_posts(raw.posts), cleaning.clean_users(raw.users))
-    settings = jobs.StreamSettings(f"{workdir}/ck", max_files_per_trigger=7)
-    totals = jobs.StreamSettings(f"{workdir}/ck_totals", max_files_per_trigger=5)
-    unique = jobs.StreamSettings(f"{workdir}/ck_unique", max_files_per_trigger=9)
-    land_export_batches(raw.engagement, landing, days=half)
+    settings = jobs.StreamSettings(f"{workdir}/ck", max_files_per_trigger=2)
+    totals = jobs.StreamSettings(f"{workdir}/ck_totals", max_files_per_trigger=3)
+    unique = jobs.StreamSettings(f"{workdir}/ck_unique", max_files_per_trigger=1)
+    land_export_files(raw.engagement, landing, files=6, days=half)
     jobs.ingest_activity(spark, landing, enriched, f"{workdir}/out", settings)
     jobs.category_totals(spark, landing, enriched, f"{workdir}/totals", totals)
     jobs.dedupe_engagement(spark, landing, f"{workdir}/unique", unique)
-    land_export_batches(raw.engagement, landing, days=days[len(days) // 2:])
+    land_export_files(raw.engagement, landing, files=6, days=days[len(days) // 2:])
     jobs.ingest_activity(spark, landing, enriched, f"{workdir}/out", settings)
     jobs.category_totals(spark, landing, enriched, f"{workdir}/totals", totals)
     jobs.dedupe_engagement(spark, landing, f"{workdir}/unique", unique)
