@@ -63,7 +63,12 @@ def build_activity(raw: RawExports, keep_export_time: bool = False,
     ``keep_export_time`` and ``keep_actor`` append ``exported_at`` and
     ``actor_id`` after the 18 columns.
     """
-    events = clean_engagement(raw.engagement, keep_export_time=keep_export_time)
+    # The actor's id is not part of the activity row: leave it out of the
+    # deduplication unless it is asked for.
+    event_cols = ["engagement_id", "post_id", "engagement_type", "engagement_value",
+                  "timestamp"] + (["user_id"] if keep_actor else [])
+    events = clean_engagement(raw.engagement, keep_export_time=keep_export_time,
+                              columns=event_cols)
     extra = (["exported_at"] if keep_export_time else []) + (["actor_id"] if keep_actor else [])
     return activity_from_clean(clean_posts(raw.posts), events, clean_users(raw.users), extra)
 

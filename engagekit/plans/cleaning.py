@@ -27,29 +27,45 @@ USER_COLUMNS = ["creator_user_id", "username", "country", "account_type",
 USER_SURVIVOR_ORDER = ["username", "country", "account_type", "followers_count", "join_date"]
 
 
-def clean_posts(raw: DataFrame) -> DataFrame:
+def _subset(all_columns: list[str], columns: list[str] | None, key: str) -> list[str]:
+    """The columns to keep, in table order; the key is always kept."""
+    if columns is None:
+        return list(all_columns)
+    unknown = set(columns) - set(all_columns)
+    if unknown:
+        raise ValueError(f"unknown columns {sorted(unknown)}")
+    return [c for c in all_columns if c == key or c in columns]
+
+
+def clean_posts(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One normalised row per raw post id, with the id in the form events use.
 
     Requires post_id, user_id and category; content_length becomes an int by
     the lenient rule; category, post_type and region are space-trimmed and
     upper-cased; every 'P100' in the id becomes 'P1'. Two raw ids that
     rewrite alike both stay, so post_id may repeat.
+
+    ``columns`` keeps only those clean columns (post_id always). Repeated
+    rows are copies, so deduplicating fewer columns is just as exact and
+    shuffles less.
     """
-    posts = raw.select(*POST_COLUMNS).withColumn("content_length", lenient_int("content_length"))
-    posts = drop_copies(require(posts, REQUIRED_COLUMNS["posts"]), ["post_id"])
-    return posts.select(
-        repair_post_id("post_id").alias("post_id"),
-        "user_id",
-        normalize_text("category").alias("category"),
-        normalize_text("post_type").alias("post_type"),
-        "content_length",
-        "created_at",
-        normalize_text("region").alias("region"),
-    )
+    keep = _subset(POST_COLUMNS, columns, "post_id")
+    posts = require(raw.select(*POST_COLUMNS), REQUIRED_COLUMNS["posts"]).select(*keep)
+    if "content_length" in keep:
+        posts = posts.withColumn("content_length", lenient_int("content_length"))
+    posts = drop_copies(posts, ["post_id"])
+    exprs = {
+        "post_id": repair_post_id("post_id").alias("post_id"),
+        "category": normalize_text("category").alias("category"),
+        "post_type": normalize_text("post_type").alias("post_type"),
+        "region": normalize_text("region").alias("region"),
+    }
+    return posts.select(*[exprs.get(c, F.col(c)) for c in keep])
 
 
 def clean_engagement(raw: DataFrame, weights: dict[str, int] = SCORE_WEIGHTS,
-                     keep_export_time: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+                     keep_export_time: bool = False, carry: tuple[str, ...] = (),
+                     columns: list[str] | None = None) -> DataFrame:
     """One scored row per engagement id.
 
     Requires engagement_id, post_id and engagement_type; engagement_value
@@ -58,10 +74,20 @@ def clean_engagement(raw: DataFrame, weights: dict[str, int] = SCORE_WEIGHTS,
     Ids and times are never trimmed. ``keep_export_time`` carries
     ``exported_at`` along (repeated rows share it), as does ``carry`` for
     other columns that repeated rows share.
+
+    ``columns`` keeps only those clean columns (engagement_id always;
+    engagement_score whenever engagement_type is kept), which makes the
+    deduplication shuffle narrower.
     """
-    cols = ENGAGEMENT_COLUMNS + (["exported_at"] if keep_export_time else []) + list(carry)
-    events = raw.select(*cols).withColumn("engagement_value", lenient_int("engagement_value"))
-    events = drop_copies(require(events, REQUIRED_COLUMNS["engagement"]), ["engagement_id"])
+    keep = _subset(ENGAGEMENT_COLUMNS, columns, "engagement_id")
+    extra = (["exported_at"] if keep_export_time else []) + list(carry)
+    events = require(raw.select(*ENGAGEMENT_COLUMNS, *extra),
+                     REQUIRED_COLUMNS["engagement"]).select(*keep, *extra)
+    if "engagement_value" in keep:
+        events = events.withColumn("engagement_value", lenient_int("engagement_value"))
+    events = drop_copies(events, ["engagement_id"])
+    if "engagement_type" not in keep:
+        return events
     events = events.withColumn("engagement_type", normalize_text("engagement_type"))
     return events.withColumn("engagement_score", engagement_score("engagement_type", weights))
 

@@ -136,12 +136,16 @@ def conflicting_profile_duplicates(raw_users: DataFrame) -> DataFrame:
     is NULL on some rows and not on others.
     """
     cols = raw_users.columns
-    differs = {c: (F.count_distinct(c) > 1) | ((F.count(c) > 0) & (F.count(c) < F.count(F.lit(1))))
+    # Non-NULL values differ when their minimum and maximum differ; NULL
+    # differs from a value when only some rows are NULL. Only one distinct
+    # count (of whole rows) is needed, so the rows are not expanded per column.
+    rows = F.count(F.lit(1))
+    differs = {c: (F.min(c) != F.max(c)) | ((F.count(c) > 0) & (F.count(c) < rows))
                for c in cols if c != "user_id"}
     agg = raw_users.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
+        rows.alias("raw_rows"),
         F.count_distinct(F.struct(*cols)).alias("versions"),
-        *[d.alias(f"_d_{c}") for c, d in differs.items()])
+        *[F.coalesce(d, F.lit(False)).alias(f"_d_{c}") for c, d in differs.items()])
     names = F.array_compact(F.array(*[F.when(F.col(f"_d_{c}"), F.lit(c)) for c in differs]))
     return agg.where(F.col("versions") >= 2).select(
         "user_id", "raw_rows", "versions", names.alias("differing_columns"))

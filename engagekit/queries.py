@@ -114,18 +114,28 @@ def approx_distinct_engaged_posts_by_region(spark: SparkSession, root: str) -> D
 
 # Per-post reports
 
-def _posts_and_events(spark: SparkSession, root: str):
+#: Clean event columns a report needs beyond engagement_id: only these are
+#: deduplicated and shuffled.
+_TYPED_EVENTS = ["post_id", "engagement_type"]
+
+
+def _posts_and_events(spark: SparkSession, root: str, post_cols: list[str],
+                      event_cols: list[str]):
     raw = load_exports(spark, root)
-    return cleaning.clean_posts(raw.posts), cleaning.clean_engagement(raw.engagement), raw
+    return (cleaning.clean_posts(raw.posts, columns=post_cols),
+            cleaning.clean_engagement(raw.engagement, columns=event_cols), raw)
+
+
+_SUMMARY_POSTS = ["user_id", "category", "post_type", "region"]
 
 
 def post_engagement_summary(spark: SparkSession, root: str) -> DataFrame:
-    posts, events, _ = _posts_and_events(spark, root)
+    posts, events, _ = _posts_and_events(spark, root, _SUMMARY_POSTS, _TYPED_EVENTS)
     return posts_plan.post_engagement_summary(posts, events)
 
 
 def creator_avg_engagement_per_post(spark: SparkSession, root: str) -> DataFrame:
-    posts, events, raw = _posts_and_events(spark, root)
+    posts, events, raw = _posts_and_events(spark, root, _SUMMARY_POSTS, _TYPED_EVENTS)
     summary = posts_plan.post_engagement_summary(posts, events)
     return posts_plan.creator_avg_engagement_per_post(summary, cleaning.clean_users(raw.users))
 
@@ -151,7 +161,8 @@ def approx_post_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def time_to_first_engagement(spark: SparkSession, root: str) -> DataFrame:
-    posts, events, _ = _posts_and_events(spark, root)
+    posts, events, _ = _posts_and_events(spark, root, ["user_id", "category", "created_at"],
+                                         _TYPED_EVENTS + ["timestamp"])
     return posts_plan.time_to_first_engagement(posts, events)
 
 
@@ -192,20 +203,26 @@ def rolling_7day_category_engagement(spark: SparkSession, root: str) -> DataFram
 
 
 def actor_activity_top(spark: SparkSession, root: str) -> DataFrame:
-    return timeline.actor_activity_top(cleaning.clean_engagement(load_exports(spark, root).engagement))
+    events = cleaning.clean_engagement(load_exports(spark, root).engagement,
+                                       columns=_TYPED_EVENTS + ["user_id"])
+    return timeline.actor_activity_top(events)
 
 
 def actor_daily_active(spark: SparkSession, root: str) -> DataFrame:
-    return timeline.actor_daily_active(cleaning.clean_engagement(load_exports(spark, root).engagement))
+    events = cleaning.clean_engagement(load_exports(spark, root).engagement,
+                                       columns=["engagement_type", "user_id", "timestamp"])
+    return timeline.actor_daily_active(events)
 
 
 def export_lag_report(spark: SparkSession, root: str) -> DataFrame:
-    events = cleaning.clean_engagement(load_exports(spark, root).engagement, keep_export_time=True)
+    events = cleaning.clean_engagement(load_exports(spark, root).engagement,
+                                       keep_export_time=True, columns=["timestamp"])
     return timeline.export_lag_report(events)
 
 
 def parsed_event_times(spark: SparkSession, root: str) -> DataFrame:
-    events = cleaning.clean_engagement(load_exports(spark, root).engagement)
+    events = cleaning.clean_engagement(load_exports(spark, root).engagement,
+                                       columns=["timestamp"])
     return events.select("engagement_id", "timestamp",
                          parse_event_time("timestamp").alias("event_time"),
                          event_time_format("timestamp").alias("event_format"))
@@ -249,22 +266,24 @@ def column_value_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def post_id_repair_audit(spark: SparkSession, root: str) -> DataFrame:
     raw = load_exports(spark, root)
-    return quality.post_id_repair_audit(raw.posts, cleaning.clean_engagement(raw.engagement))
+    events = cleaning.clean_engagement(raw.engagement, columns=["post_id"])
+    return quality.post_id_repair_audit(raw.posts, events)
 
 
 def orphan_engagement(spark: SparkSession, root: str) -> DataFrame:
-    posts, events, _ = _posts_and_events(spark, root)
+    posts, events, _ = _posts_and_events(spark, root, [], _TYPED_EVENTS)
     return quality.orphan_engagement(posts, events)
 
 
 def posts_without_engagement(spark: SparkSession, root: str) -> DataFrame:
-    posts, events, _ = _posts_and_events(spark, root)
+    posts, events, _ = _posts_and_events(spark, root, ["user_id", "category", "region",
+                                                       "created_at"], _TYPED_EVENTS)
     return quality.posts_without_engagement(posts, events)
 
 
 def profiles_without_posts(spark: SparkSession, root: str) -> DataFrame:
     raw = load_exports(spark, root)
-    return quality.profiles_without_posts(cleaning.clean_posts(raw.posts),
+    return quality.profiles_without_posts(cleaning.clean_posts(raw.posts, columns=["user_id"]),
                                           cleaning.clean_users(raw.users))
 
 
@@ -274,14 +293,14 @@ def conflicting_profile_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
     raw = load_exports(spark, root)
-    return quality.data_quality_report(raw, cleaning.clean_posts(raw.posts),
-                                       cleaning.clean_engagement(raw.engagement),
-                                       cleaning.clean_users(raw.users))
+    posts = cleaning.clean_posts(raw.posts, columns=["user_id", "created_at"])
+    events = cleaning.clean_engagement(raw.engagement, columns=_TYPED_EVENTS + ["timestamp"])
+    return quality.data_quality_report(raw, posts, events, cleaning.clean_users(raw.users))
 
 
 def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
     raw = load_exports(spark, root)
-    rejects = quality.quarantine(raw, cleaning.clean_posts(raw.posts))
+    rejects = quality.quarantine(raw, cleaning.clean_posts(raw.posts, columns=[]))
     path = f"{new_run_dir(spark, 'quarantine')}/quarantine"
     write_parquet(rejects, path)
     return read_parquet(spark, path)
