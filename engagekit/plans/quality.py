@@ -151,14 +151,6 @@ def conflicting_profile_duplicates(raw_users: DataFrame) -> DataFrame:
         "user_id", "raw_rows", "versions", names.alias("differing_columns"))
 
 
-def _per_key(df: DataFrame, name: str) -> DataFrame:
-    """Complete rows counted per key, with the first copy's other columns."""
-    key = KEY_COLUMNS[name]
-    rest = [c for c in df.columns if c != key]
-    return _complete(df, name).groupBy(key).agg(
-        F.count(F.lit(1)).alias("_copies"), *[F.min(c).alias(c) for c in rest])
-
-
 def quarantine(raw: RawExports, clean_posts: DataFrame,
                weights: dict[str, int] = SCORE_WEIGHTS) -> DataFrame:
     """Rejected raw rows counted per (source, record_key, reason).
@@ -167,73 +159,95 @@ def quarantine(raw: RawExports, clean_posts: DataFrame,
     duplicate (copies beyond the first complete one), then for engagement
     unscored_type and orphan_post. Rows with no reason are the valid rows
     that cleaning passes on.
+
+    One aggregation per export, by its key, counts the incomplete and the
+    complete rows of each key (and, for events, takes the complete copy's
+    type and post id); the reasons are then read off each key's row. Only
+    the orphan check joins, against the distinct clean post ids.
     """
     parts = []
     for name, df in raw.items():
         key = KEY_COLUMNS[name]
-        missing = (df.where(_any_null(REQUIRED_COLUMNS[name])).groupBy(key)
-                   .agg(F.count(F.lit(1)).alias("n"))
-                   .select(F.lit(name).alias("source"), F.col(key).alias("record_key"),
-                           F.lit("missing_required").alias("reason"), "n"))
-        per_key = _per_key(df, name)
-        dupes = per_key.where(F.col("_copies") > 1).select(
-            F.lit(name).alias("source"), F.col(key).alias("record_key"),
-            F.lit("duplicate").alias("reason"), (F.col("_copies") - 1).alias("n"))
-        parts += [missing, dupes]
+        complete = ~_any_null(REQUIRED_COLUMNS[name])
+        extra = []
         if name == "engagement":
-            scored = normalize_text("engagement_type").isin(list(weights))
-            firsts = per_key.select(key, "post_id", scored.alias("_scored"))
-            unscored = firsts.where(~F.col("_scored")).select(
-                F.lit(name).alias("source"), F.col(key).alias("record_key"),
-                F.lit("unscored_type").alias("reason"), F.lit(1).cast("bigint").alias("n"))
-            posts = clean_posts.select("post_id").distinct()
-            orphans = firsts.where(F.col("_scored")).join(posts, "post_id", "left_anti").select(
-                F.lit(name).alias("source"), F.col(key).alias("record_key"),
-                F.lit("orphan_post").alias("reason"), F.lit(1).cast("bigint").alias("n"))
-            parts += [unscored, orphans]
-    return union_all(parts).select("source", "record_key", "reason",
-                                   F.col("n").cast("bigint").alias("n"))
+            extra = [F.min(F.when(complete, F.col("post_id"))).alias("_post_id"),
+                     F.min(F.when(complete, normalize_text("engagement_type"))).alias("_type")]
+        per_key = df.groupBy(key).agg(F.count_if(~complete).alias("_missing"),
+                                      F.count_if(complete).alias("_copies"), *extra)
+        reasons = [F.struct(F.lit("missing_required").alias("reason"),
+                            F.col("_missing").alias("n")),
+                   F.struct(F.lit("duplicate").alias("reason"),
+                            (F.col("_copies") - 1).alias("n"))]
+        if name == "engagement":
+            posts = clean_posts.select(F.col("post_id").alias("_post_id"),
+                                       F.lit(True).alias("_post")).distinct()
+            per_key = per_key.join(posts, "_post_id", "left")
+            scored = F.col("_type").isin(list(weights))
+            kept = F.col("_copies") > 0
+            reasons += [
+                F.struct(F.lit("unscored_type").alias("reason"),
+                         F.when(kept & ~scored, 1).otherwise(0).alias("n")),
+                F.struct(F.lit("orphan_post").alias("reason"),
+                         F.when(kept & scored & F.col("_post").isNull(), 1).otherwise(0)
+                         .alias("n"))]
+        exploded = per_key.select(F.col(key).alias("record_key"),
+                                  F.inline(F.array(*reasons)))
+        parts.append(exploded.where(F.col("n") > 0).select(
+            F.lit(name).alias("source"), "record_key", "reason",
+            F.col("n").cast("bigint").alias("n")))
+    return union_all(parts)
+
+
+def _checks(name: str, frame: DataFrame, checks: list[str]) -> DataFrame:
+    """Unpivot a one-row aggregate into (table_name, check, n) rows."""
+    rows = F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("n"))
+                     for c in checks])
+    return frame.select(F.lit(name).alias("table_name"), F.inline(rows))
 
 
 def data_quality_report(raw: RawExports, clean_posts: DataFrame, clean_events: DataFrame,
                         clean_users: DataFrame) -> DataFrame:
-    """Counts of each defect per export; every defined check appears, zeros included."""
-    time_cols = {"posts": ("created_at", parse_event_time),
-                 "engagement": ("timestamp", parse_event_time),
-                 "users": ("join_date", parse_join_date)}
-    clean = {"posts": clean_posts, "engagement": clean_events, "users": clean_users}
+    """Counts of each defect per export; every defined check appears, zeros included.
+
+    Each table is read in few passes: one aggregation over the raw rows
+    (rows, incomplete, duplicate, bad_integer), and one over the clean rows
+    joined to the key set they are checked against (bad_time, no_profile,
+    unscored, orphan). Every aggregation is a single row, so nothing but the
+    counts leaves the tasks.
+    """
     parts = []
     for name, df in raw.items():
-        key = KEY_COLUMNS[name]
-        int_col = INTEGER_TEXT_COLUMNS[name]
+        key, required = KEY_COLUMNS[name], REQUIRED_COLUMNS[name]
+        complete = ~_any_null(required)
         base = df.agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_if(_any_null(REQUIRED_COLUMNS[name])).alias("incomplete"),
-            (F.count_if(~_any_null(REQUIRED_COLUMNS[name]))
-             - F.count_distinct(F.when(~_any_null(REQUIRED_COLUMNS[name]), F.col(key))))
+            F.count_if(~complete).alias("incomplete"),
+            (F.count_if(complete) - F.count_distinct(F.when(complete, F.col(key))))
             .alias("duplicate"),
-            F.count_if(is_lenient_int(int_col) == F.lit(False)).alias("bad_integer"))
-        tcol, parser = time_cols[name]
-        cdf = clean[name]
-        bad_time = cdf.agg(F.count_if(F.col(tcol).isNotNull() & parser(tcol).isNull())
-                           .alias("bad_time"))
-        checks = [("rows", base, "rows"), ("incomplete", base, "incomplete"),
-                  ("duplicate", base, "duplicate"), ("bad_integer", base, "bad_integer"),
-                  ("bad_time", bad_time, "bad_time")]
-        if name == "posts":
-            profiles = clean_users.select(F.col("creator_user_id").alias("user_id")).distinct()
-            no_profile = clean_posts.join(profiles, "user_id", "left_anti").agg(
-                F.count(F.lit(1)).alias("no_profile"))
-            checks.append(("no_profile", no_profile, "no_profile"))
-        if name == "engagement":
-            unscored = clean_events.agg(F.count_if(F.col("engagement_score") <= 0)
-                                        .alias("unscored"))
-            orphans = orphan_engagement(clean_posts, clean_events).agg(
-                F.count(F.lit(1)).alias("orphan"))
-            checks += [("unscored", unscored, "unscored"), ("orphan", orphans, "orphan")]
-        for check, frame, col in checks:
-            parts.append(frame.select(F.lit(name).alias("table_name"), F.lit(check).alias("check"),
-                                      F.col(col).cast("bigint").alias("n")))
+            F.count_if(is_lenient_int(INTEGER_TEXT_COLUMNS[name]) == F.lit(False))
+            .alias("bad_integer"))
+        parts.append(_checks(name, base, ["rows", "incomplete", "duplicate", "bad_integer"]))
+
+    def bad_time(col: str, parser) -> Column:
+        return F.count_if(F.col(col).isNotNull() & parser(col).isNull()).alias("bad_time")
+
+    profiles = clean_users.select(F.col("creator_user_id").alias("user_id"),
+                                  F.lit(True).alias("_profile"))
+    posts = clean_posts.join(profiles, "user_id", "left").agg(
+        bad_time("created_at", parse_event_time),
+        F.count_if(F.col("_profile").isNull()).alias("no_profile"))
+    parts.append(_checks("posts", posts, ["bad_time", "no_profile"]))
+
+    post_ids = clean_posts.select("post_id").distinct().withColumn("_post", F.lit(True))
+    events = clean_events.join(post_ids, "post_id", "left").agg(
+        bad_time("timestamp", parse_event_time),
+        F.count_if(F.col("engagement_score") <= 0).alias("unscored"),
+        F.count_if((F.col("engagement_score") > 0) & F.col("_post").isNull()).alias("orphan"))
+    parts.append(_checks("engagement", events, ["bad_time", "unscored", "orphan"]))
+
+    users = clean_users.agg(bad_time("join_date", parse_join_date))
+    parts.append(_checks("users", users, ["bad_time"]))
     return union_all(parts)
 
 
