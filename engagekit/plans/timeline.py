@@ -61,18 +61,24 @@ def rolling_7day_category_engagement(activity: DataFrame, days: int = 7) -> Data
     """Daily score and the trailing ``days``-day score per category, every
     calendar day from the category's first to last event day included.
 
-    Days are first reduced to one row per (category, day), then the calendar
-    is filled with ``sequence``; a category's series is bounded by the
-    number of days spanned, not by its number of events.
+    Events are first reduced to one row per (category, day). Each category's
+    days then become one map from day to score (its size is bounded by the
+    number of calendar days spanned, not by the number of events); the
+    calendar is expanded from it with ``sequence``, so the daily totals are
+    computed once and no join is needed. The rolling window runs on the
+    category partitioning that the grouping already produced.
     """
     daily = (_timed(activity).withColumn("event_day", F.col("event_time").cast("date"))
              .groupBy("category", "event_day")
              .agg(F.sum("engagement_score").cast("bigint").alias("daily_score")))
-    span = daily.groupBy("category").agg(F.min("event_day").alias("_first"),
-                                         F.max("event_day").alias("_last"))
-    calendar = span.select("category", F.explode(F.sequence("_first", "_last")).alias("event_day"))
-    filled = calendar.join(daily, ["category", "event_day"], "left").select(
-        "category", "event_day", F.coalesce("daily_score", F.lit(0)).cast("bigint")
+    per_category = daily.groupBy("category").agg(
+        F.min("event_day").alias("_first"), F.max("event_day").alias("_last"),
+        F.map_from_entries(F.collect_list(F.struct("event_day", "daily_score"))).alias("_days"))
+    calendar = per_category.select(
+        "category", "_days", F.explode(F.sequence("_first", "_last")).alias("event_day"))
+    filled = calendar.select(
+        "category", "event_day",
+        F.coalesce(F.element_at("_days", F.col("event_day")), F.lit(0)).cast("bigint")
         .alias("daily_score"))
     w = Window.partitionBy("category").orderBy("event_day").rowsBetween(-(days - 1), 0)
     return filled.select("category", "event_day", "daily_score",
