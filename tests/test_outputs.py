@@ -90,3 +90,13 @@ def test_land_raw_exports_validates_columns(spark, small, workdir, tmp_path):
     except MissingColumnsError:
         raised = True
     assert raised
+
+
+def test_csv_exports_give_the_same_activity(spark, small, workdir):
+    from engagekit.sources.exports import load_exports as load
+
+    raw = load(spark, small)
+    for name, df in raw.items():
+        write_csv(df, f"{workdir}/{name}.csv")
+    from_csv = build_activity(load(spark, workdir, fmt="csv", validate=True))
+    assert rows(from_csv) == rows(build_activity(raw))

@@ -32,3 +32,35 @@ def test_scans_read_only_needed_columns(spark, small):
 def test_top_per_group_limits_before_the_shuffle(spark, small):
     text = plan_text(queries.top_posts_per_category(spark, small))
     assert "WindowGroupLimit" in text
+
+
+def test_hot_post_partition_is_split_when_joins_shuffle(spark, data_dir):
+    """With broadcasts off, the event join is a sort-merge join and adaptive
+    execution splits the partition holding the hot post.
+
+    A skewed partition is split along map-task boundaries; on this small
+    table coalescing would leave one map task upstream, so it is turned off
+    to keep the many map tasks a large input has.
+    """
+    settings = {"spark.sql.shuffle.partitions": "64",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB"}
+    old = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = queries.activity_table(spark, f"{data_dir}/sf0.01")
+        df.collect()
+        text = plan_text(df)
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin" in text
+    assert "skew=true" in text
