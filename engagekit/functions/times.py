@@ -26,22 +26,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _part(c: Column, pos: int, length: int) -> Column:
-    return F.substring(c, pos, length).cast("int")
-
-
 def parse_event_time(c: Column | str) -> Column:
-    """Wall-clock ``timestamp_ntz`` of an event or post time text, else NULL."""
+    """Wall-clock ``timestamp_ntz`` of an event or post time text, else NULL.
+
+    Accepts exactly ``yyyy-MM-dd HH:mm:ss`` or ``dd/MM/yyyy HH:mm`` (two-digit
+    fields, 24-hour clock) naming a real calendar date. The text is checked
+    against each form once and rewritten to ``yyyy-MM-dd HH:mm:ss``; a single
+    cast to ``timestamp_ntz`` then rejects impossible dates. No part of the
+    expression is repeated, so it stays cheap where the optimizer copies it
+    into a filter.
+    """
     col = _col(c)
-    iso = col.rlike(ISO_TIME)
-    dmy = col.rlike(DAY_FIRST_TIME)
-    year = F.when(iso, _part(col, 1, 4)).when(dmy, _part(col, 7, 4))
-    month = F.when(iso, _part(col, 6, 2)).when(dmy, _part(col, 4, 2))
-    day = F.when(iso, _part(col, 9, 2)).when(dmy, _part(col, 1, 2))
-    hour = F.when(iso, _part(col, 12, 2)).when(dmy, _part(col, 12, 2))
-    minute = F.when(iso, _part(col, 15, 2)).when(dmy, _part(col, 15, 2))
-    second = F.when(iso, _part(col, 18, 2)).when(dmy, F.lit(0))
-    return F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
+    canonical = (F.when(col.rlike(ISO_TIME), col)
+                 .when(col.rlike(DAY_FIRST_TIME),
+                       F.concat(F.substring(col, 7, 4), F.lit("-"), F.substring(col, 4, 2),
+                                F.lit("-"), F.substring(col, 1, 2), F.lit(" "),
+                                F.substring(col, 12, 5), F.lit(":00"))))
+    return canonical.try_cast("timestamp_ntz")
 
 
 def event_time_format(c: Column | str) -> Column:
@@ -49,20 +50,23 @@ def event_time_format(c: Column | str) -> Column:
     col = _col(c)
     parsed = parse_event_time(col)
     return (F.when(parsed.isNull(), F.lit(None).cast("string"))
-            .when(col.rlike(ISO_TIME), F.lit("iso"))
+            .when(F.substring(col, 5, 1) == "-", F.lit("iso"))
             .otherwise(F.lit("day_first")))
 
 
 def parse_join_date(c: Column | str) -> Column:
-    """Calendar date of a join date text in one of its three forms, else NULL."""
+    """Calendar date of a join date text in one of its three forms, else NULL.
+
+    The text is rewritten to ``yyyy-MM-dd`` when it matches a form exactly,
+    and a single cast rejects impossible dates.
+    """
     col = _col(c)
-    ymd = col.rlike(ISO_DATE) | col.rlike(SLASH_DATE)
-    dmy = col.rlike(DAY_FIRST_DATE)
-    year = F.when(ymd, _part(col, 1, 4)).when(dmy, _part(col, 7, 4))
-    month = F.when(ymd, _part(col, 6, 2)).when(dmy, _part(col, 4, 2))
-    day = F.when(ymd, _part(col, 9, 2)).when(dmy, _part(col, 1, 2))
-    midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
-    return midnight.cast("date")
+    canonical = (F.when(col.rlike(ISO_DATE), col)
+                 .when(col.rlike(SLASH_DATE), F.translate(col, "/", "-"))
+                 .when(col.rlike(DAY_FIRST_DATE),
+                       F.concat(F.substring(col, 7, 4), F.lit("-"), F.substring(col, 4, 2),
+                                F.lit("-"), F.substring(col, 1, 2))))
+    return canonical.try_cast("date")
 
 
 def epoch_micros_of_wall_clock(c: Column | str) -> Column:
