@@ -9,10 +9,20 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["activity_table", "top_categories", "creator_size_tiers",
-                                  "creator_rank_in_region", "post_engagement_summary",
-                                  "rolling_7day_category_engagement", "column_value_profile",
-                                  "quarantine_invalid_rows", "data_quality_report"])
+#: Jobs that write files or run streams when called; their plans are read
+#: back from written tables, so they are checked by their own tests.
+WRITING_JOBS = {"engagement_reporting_run", "optimized_publish_run", "json_summary_export",
+                "activity_day_partitioned_write", "land_raw_exports",
+                "incremental_activity_merge", "profile_dimension_upsert",
+                "activity_stream_ingest", "stream_category_totals",
+                "stream_hourly_windows_with_lateness", "stream_event_dedupe",
+                "quarantine_invalid_rows"}
+READ_ONLY_JOBS = sorted(n for n, f in vars(queries).items()
+                        if callable(f) and not n.startswith("_") and n not in WRITING_JOBS
+                        and getattr(f, "__module__", "") == queries.__name__)
+
+
+@pytest.mark.parametrize("name", READ_ONLY_JOBS)
 def test_no_python_or_cartesian_products(spark, small, name):
     text = plan_text(getattr(queries, name)(spark, small))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
