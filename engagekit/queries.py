@@ -31,84 +31,116 @@ def _activity(spark: SparkSession, root: str, **kw) -> DataFrame:
 # Cleaning and the activity table
 
 def clean_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Clean posts: required key, author and category; one row per post; normalised text; ids
+    in the form events use.
+    """
     return cleaning.clean_posts(load_exports(spark, root).posts)
 
 
 def clean_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Clean engagement: required id, post and type; one row per event; normalised type and its
+    score.
+    """
     return cleaning.clean_engagement(load_exports(spark, root).engagement)
 
 
 def clean_users(spark: SparkSession, root: str) -> DataFrame:
+    """Clean creator profiles: renamed key, required username, lenient follower count, one
+    deterministic row per user.
+    """
     return cleaning.clean_users(load_exports(spark, root).users)
 
 
 def activity_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every scored event on a clean post, credited to the post's author and enriched with the
+    author's profile.
+    """
     return _activity(spark, root)
 
 
 # Summaries of the activity table
 
 def category_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Total engagement score per content category."""
     return summaries.category_engagement(_activity(spark, root))
 
 
 def creator_engagement_by_author(spark: SparkSession, root: str) -> DataFrame:
+    """Total engagement per post author; authors without a profile keep their own row."""
     return summaries.creator_engagement_by_author(_activity(spark, root))
 
 
 def creator_engagement_by_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Total engagement per matched profile; authors without one pool into a single NULL row."""
     return summaries.creator_engagement_by_profile(_activity(spark, root))
 
 
 def region_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Total engagement score per post region; unknown regions form one NULL group."""
     return summaries.region_engagement(_activity(spark, root))
 
 
 def top_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Categories ranked by total engagement, with the number of posts that drew scored
+    engagement.
+    """
     return summaries.top_categories(spark, _activity(spark, root))
 
 
 def creator_size_tiers(spark: SparkSession, root: str) -> DataFrame:
+    """Each scored event's creator labelled SMALL, MEDIUM, LARGE or UNKNOWN by follower count."""
     return summaries.creator_size_tiers(_activity(spark, root))
 
 
 def category_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Likes, comments, shares and all events per category."""
     return summaries.category_type_counts(_activity(spark, root))
 
 
 def engagement_type_mix_by_post_type(spark: SparkSession, root: str) -> DataFrame:
+    """Mix of likes, comments and shares per post format, with the like ratio."""
     return summaries.engagement_type_mix_by_post_type(_activity(spark, root))
 
 
 def follower_tier_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Events, score and distinct creators per creator size tier."""
     return summaries.follower_tier_engagement(_activity(spark, root))
 
 
 def account_type_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Events, score and distinct creators per normalised account type."""
     return summaries.account_type_engagement(_activity(spark, root))
 
 
 def country_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Events, score and distinct creators per normalised creator country."""
     return summaries.country_engagement(_activity(spark, root))
 
 
 def join_cohort_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Creators, events and score by the year creators joined."""
     return summaries.join_cohort_engagement(_activity(spark, root))
 
 
 def region_category_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Events and score per (region, category) pair."""
     return summaries.region_category_matrix(_activity(spark, root))
 
 
 def engagement_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Totals per (category, region), per category, per region and overall, in one table."""
     return summaries.engagement_rollup(_activity(spark, root))
 
 
 def approx_distinct_actors_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Exact events and an estimate (within a few percent) of distinct engaging users per
+    category.
+    """
     return summaries.approx_distinct_actors_by_category(_activity(spark, root, keep_actor=True))
 
 
 def approx_distinct_engaged_posts_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Exact score and an estimate of distinct engaged posts per region."""
     return summaries.approx_distinct_engaged_posts_by_region(_activity(spark, root))
 
 
@@ -130,37 +162,47 @@ _SUMMARY_POSTS = ["user_id", "category", "post_type", "region"]
 
 
 def post_engagement_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per clean post, silent posts included: likes, comments, shares, events and total score."""
     posts, events, _ = _posts_and_events(spark, root, _SUMMARY_POSTS, _TYPED_EVENTS)
     return posts_plan.post_engagement_summary(posts, events)
 
 
 def creator_avg_engagement_per_post(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, total score and average score per post for each author (silent posts count as
+    zero).
+    """
     posts, events, raw = _posts_and_events(spark, root, _SUMMARY_POSTS, _TYPED_EVENTS)
     summary = posts_plan.post_engagement_summary(posts, events)
     return posts_plan.creator_avg_engagement_per_post(summary, cleaning.clean_users(raw.users))
 
 
 def post_type_avg_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, total score and average score per post for each post type."""
     return posts_plan.post_type_avg_engagement(post_engagement_summary(spark, root))
 
 
 def top_posts(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 highest-scoring posts."""
     return posts_plan.top_posts(post_engagement_summary(spark, root))
 
 
 def top_posts_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """The three highest-scoring posts of every category."""
     return posts_plan.top_posts_per_category(post_engagement_summary(spark, root))
 
 
 def underperforming_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Per category, the ten engaged posts with the lowest score."""
     return posts_plan.underperforming_posts(post_engagement_summary(spark, root))
 
 
 def approx_post_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of per-post score for engaged posts, per category."""
     return posts_plan.approx_post_score_quantiles(post_engagement_summary(spark, root))
 
 
 def time_to_first_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes from each post's creation to its first scored, timed event."""
     posts, events, _ = _posts_and_events(spark, root, ["user_id", "category", "created_at"],
                                          _TYPED_EVENTS + ["timestamp"])
     return posts_plan.time_to_first_engagement(posts, events)
@@ -169,58 +211,70 @@ def time_to_first_engagement(spark: SparkSession, root: str) -> DataFrame:
 # Creator rankings and trends
 
 def creator_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 authors with the most engagement, with username, follower count and size tier."""
     return creators.creator_leaderboard(_activity(spark, root))
 
 
 def creator_rank_in_region(spark: SparkSession, root: str) -> DataFrame:
+    """Authors ranked by engagement within each region; ties share a rank."""
     return creators.creator_rank_in_region(_activity(spark, root))
 
 
 def creator_engagement_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each author's share of all engagement and the running share in rank order."""
     return creators.creator_engagement_share(_activity(spark, root))
 
 
 def creator_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly events and score per author, with the change from the previous calendar month."""
     return creators.creator_monthly_trend(_activity(spark, root))
 
 
 # Time series and actors
 
 def daily_category_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Events, type counts and score per event day and category."""
     return timeline.daily_category_engagement(_activity(spark, root))
 
 
 def weekly_region_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Events, score and distinct engaged posts per Monday-started week and region."""
     return timeline.weekly_region_activity(_activity(spark, root))
 
 
 def hourly_activity_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Events and score by weekday and hour of day."""
     return timeline.hourly_activity_profile(_activity(spark, root))
 
 
 def rolling_7day_category_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Daily and trailing seven-day score per category, every calendar day of its span."""
     return timeline.rolling_7day_category_engagement(_activity(spark, root))
 
 
 def actor_activity_top(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 most active engaging users, with their score and the posts they touched."""
     events = cleaning.clean_engagement(load_exports(spark, root).engagement,
                                        columns=_TYPED_EVENTS + ["user_id"])
     return timeline.actor_activity_top(events)
 
 
 def actor_daily_active(spark: SparkSession, root: str) -> DataFrame:
+    """Scored events and distinct engaging users per event day."""
     events = cleaning.clean_engagement(load_exports(spark, root).engagement,
                                        columns=["engagement_type", "user_id", "timestamp"])
     return timeline.actor_daily_active(events)
 
 
 def export_lag_report(spark: SparkSession, root: str) -> DataFrame:
+    """How late engagement rows reach the export, by lag band."""
     events = cleaning.clean_engagement(load_exports(spark, root).engagement,
                                        keep_export_time=True, columns=["timestamp"])
     return timeline.export_lag_report(events)
 
 
 def parsed_event_times(spark: SparkSession, root: str) -> DataFrame:
+    """Engagement time text parsed to a wall-clock timestamp, with the form it matched."""
     events = cleaning.clean_engagement(load_exports(spark, root).engagement,
                                        columns=["timestamp"])
     return events.select("engagement_id", "timestamp",
@@ -229,69 +283,85 @@ def parsed_event_times(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_join_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Profile join date text parsed to a date."""
     users = cleaning.clean_users(load_exports(spark, root).users)
     return users.select("creator_user_id", "join_date",
                         parse_join_date("join_date").alias("join_day"))
 
 
 def sampled_activity(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible one-percent Bernoulli sample of the activity table."""
     return bernoulli_sample(_activity(spark, root), 0.01, seed=42)
 
 
 # Inspection and data quality
 
 def inspect_raw_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw column's position, stored type, table row count and NULL count."""
     return quality.inspect_raw_exports(load_exports(spark, root, validate=True)).columns
 
 
 def raw_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows per export, repeats and incomplete rows included."""
     return quality.raw_row_counts(load_exports(spark, root))
 
 
 def category_name_length(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw post's category text with its length, exposing padding and blanks."""
     return quality.category_name_length(load_exports(spark, root).posts)
 
 
 def technology_posts_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Raw posts whose category text is exactly 'Technology' (case and spaces count)."""
     return quality.posts_in_category(load_exports(spark, root).posts, "Technology")
 
 
 def lenient_integer_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How many integer texts in each export parse by the lenient rule and how many become NULL."""
     return quality.lenient_integer_audit(load_exports(spark, root))
 
 
 def column_value_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Filled, distinct and blank values and text length range of every raw column."""
     return quality.column_value_profile(load_exports(spark, root))
 
 
 def post_id_repair_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Each complete raw post id, its rewritten form, whether it changes or collides, and
+    whether events use it.
+    """
     raw = load_exports(spark, root)
     events = cleaning.clean_engagement(raw.engagement, columns=["post_id"])
     return quality.post_id_repair_audit(raw.posts, events)
 
 
 def orphan_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Scored events whose post id matches no clean post."""
     posts, events, _ = _posts_and_events(spark, root, [], _TYPED_EVENTS)
     return quality.orphan_engagement(posts, events)
 
 
 def posts_without_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Clean posts that drew no scored event."""
     posts, events, _ = _posts_and_events(spark, root, ["user_id", "category", "region",
                                                        "created_at"], _TYPED_EVENTS)
     return quality.posts_without_engagement(posts, events)
 
 
 def profiles_without_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Clean profiles that authored no clean post."""
     raw = load_exports(spark, root)
     return quality.profiles_without_posts(cleaning.clean_posts(raw.posts, columns=["user_id"]),
                                           cleaning.clean_users(raw.users))
 
 
 def conflicting_profile_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """User ids exported with several distinct rows, and the columns that differ."""
     return quality.conflicting_profile_duplicates(load_exports(spark, root).users)
 
 
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of each kind of defect per export, zero counts included."""
     raw = load_exports(spark, root)
     posts = cleaning.clean_posts(raw.posts, columns=["user_id", "created_at"])
     events = cleaning.clean_engagement(raw.engagement, columns=_TYPED_EVENTS + ["timestamp"])
@@ -299,6 +369,7 @@ def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows cleaning rejects, counted per key and reason, written as their own table."""
     raw = load_exports(spark, root)
     rejects = quality.quarantine(raw, cleaning.clean_posts(raw.posts, columns=[]))
     path = f"{new_run_dir(spark, 'quarantine')}/quarantine"
@@ -307,6 +378,9 @@ def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def activity_key_skew(spark: SparkSession, root: str) -> DataFrame:
+    """The ten heaviest posts, authors and categories of the activity table, with their share
+    of rows.
+    """
     return quality.activity_key_skew(_activity(spark, root))
 
 
@@ -319,33 +393,47 @@ def activity_partition_report(spark: SparkSession, root: str) -> DataFrame:
 # Publishing runs
 
 def engagement_reporting_run(spark: SparkSession, root: str) -> DataFrame:
+    """Full reporting run: writes the category, creator-by-author and region summaries as CSV
+    and returns them as one long table.
+    """
     run = publish.engagement_reporting_run(spark, load_exports(spark, root),
                                            new_run_dir(spark, "reporting"))
     return run.summaries
 
 
 def optimized_publish_run(spark: SparkSession, root: str) -> DataFrame:
+    """Builds activity once, publishes three summaries as CSV and Parquet, checks a read-back
+    and returns the creator report.
+    """
     out = publish.publish_outputs(spark, load_exports(spark, root), new_run_dir(spark, "publish"))
     return out.creator_report
 
 
 def json_summary_export(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the three summaries as JSON lines and returns the category summary read back."""
     return publish.json_summary_export(spark, load_exports(spark, root),
                                        new_run_dir(spark, "json-export"))
 
 
 def activity_day_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
+    """Writes activity partitioned by event day and returns it read back, with event_date."""
     return publish.activity_day_partitioned_write(spark, load_exports(spark, root),
                                                   new_run_dir(spark, "activity-by-day"))
 
 
 def land_raw_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Validates and lands the three exports unchanged as raw tables; returns rows landed per
+    table.
+    """
     return publish.land_raw_exports(spark, root, new_run_dir(spark, "landing"))
 
 
 # Incremental merges
 
 def incremental_activity_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merges engagement day by day into a persistent activity table by upsert and returns the
+    result.
+    """
     raw = load_exports(spark, root)
     work = new_run_dir(spark, "incremental-merge")
     land_export_batches(raw.engagement, f"{work}/landing")
@@ -357,6 +445,7 @@ def incremental_activity_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Upserts cleaned profiles into a persistent dimension keyed by creator id and returns it."""
     users = cleaning.clean_users(load_exports(spark, root).users)
     return merge.upsert_profiles(spark, users, f"{new_run_dir(spark, 'profiles')}/dimension")
 
@@ -376,27 +465,38 @@ def _stream_inputs(spark: SparkSession, root: str, job: str):
 
 
 def activity_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Streams engagement in export order, cleans and enriches it, appends activity rows and
+    returns the sink.
+    """
     work, enriched, settings = _stream_inputs(spark, root, "stream-ingest")
     jobs.ingest_activity(spark, f"{work}/landing", enriched, f"{work}/activity", settings)
     return read_parquet(spark, f"{work}/activity").select(*act.ACTIVITY_COLUMNS)
 
 
 def stream_category_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Streams engagement and keeps running score totals per category in a table updated in
+    place.
+    """
     work, enriched, settings = _stream_inputs(spark, root, "stream-category-totals")
     jobs.category_totals(spark, f"{work}/landing", enriched, f"{work}/totals", settings)
     return read_parquet(spark, f"{work}/totals")
 
 
 def stream_hourly_windows_with_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Streams activity into hourly event-time windows per category, counting rows exported too
+    late apart.
+    """
     work, enriched, settings = _stream_inputs(spark, root, "stream-hourly-windows")
     jobs.hourly_windows(spark, f"{work}/landing", enriched, f"{work}/windows", settings)
     return read_parquet(spark, f"{work}/windows")
 
 
 def stream_event_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    """Streams engagement and emits each engagement id once, however late its repeats arrive."""
     raw = load_exports(spark, root)
     work = new_run_dir(spark, "stream-dedupe")
     land_export_files(raw.engagement, f"{work}/landing")
     settings = jobs.StreamSettings(checkpoint_dir=f"{work}/checkpoint", max_files_per_trigger=4)
     jobs.dedupe_engagement(spark, f"{work}/landing", f"{work}/unique", settings)
     return read_parquet(spark, f"{work}/unique", ENGAGEMENT_SCHEMA)
+
