@@ -4,10 +4,12 @@ activity table, and the creator profile dimension kept by upsert.
 Activity target. The target table is Parquet partitioned by export day.
 Every copy of an engagement id shares its export time, so all rows that
 can match a batch row on (engagement_id, post_id) live in that batch's day
-partition: merging a batch is a dynamic overwrite of exactly its partitions.
-Merging a batch again rewrites identical rows, so reruns never double-count,
-and batches commute. A merge log (one row per merged day) lets a restarted
-run skip the days already merged.
+partition: merging a batch rewrites exactly its partitions, each holding
+the batch's rows plus any earlier rows of that day whose key the batch does
+not have (an upsert; nothing is added twice). Merging a batch again rewrites
+identical rows, so reruns never double-count, and batches commute. A merge
+log (one row per merged day) lets a restarted run skip the days already
+merged.
 
 Profile dimension. Each merge writes a new version folder of the whole
 dimension (an outer join of the current version with the cleaned export,
@@ -17,6 +19,7 @@ the export winning); readers take the latest complete version.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +33,9 @@ from engagekit.sources.landing import read_landed
 
 LOG_SCHEMA = T.StructType([T.StructField("export_day", T.DateType())])
 
+#: Key of the activity target's upsert.
+MERGE_KEY = ["engagement_id", "post_id"]
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -46,9 +52,9 @@ def _subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
-def landed_days(spark: SparkSession, landing_dir: str) -> list[str]:
-    """Export days present in the landing folder (from its folder names)."""
-    prefix = "export_day="
+def landed_days(spark: SparkSession, landing_dir: str, column: str = "export_day") -> list[str]:
+    """Days present in a folder partitioned by ``column`` (from its folder names)."""
+    prefix = f"{column}="
     return [d[len(prefix):] for d in _subdirs(spark, landing_dir) if d.startswith(prefix)]
 
 
@@ -82,10 +88,20 @@ def merge_engagement_batches(spark: SparkSession, landing_dir: str, enriched_pos
         todo = todo[:max_batches]
     if not todo:
         return []
-    batch = read_landed(spark, landing_dir).where(
-        F.col("export_day").isin([dt.date.fromisoformat(d) for d in todo]))
+    chosen = [dt.date.fromisoformat(d) for d in todo]
+    batch = read_landed(spark, landing_dir).where(F.col("export_day").isin(chosen))
     events = scored_only(clean_engagement(batch, carry=("export_day",)))
     rows = attach_events(enriched_posts, events).select(*ACTIVITY_COLUMNS, "export_day")
+    present = set(landed_days(spark, target_dir, "export_day")) & set(todo)
+    if present:
+        # Upsert: rows already in these days' partitions stay unless the batch
+        # has a row with the same (engagement_id, post_id). The merged days are
+        # staged first, because a folder cannot be overwritten while it is read.
+        existing = read_parquet(spark, target_dir).where(F.col("export_day").isin(chosen))
+        kept = existing.join(rows.select(*MERGE_KEY), MERGE_KEY, "left_anti")
+        staging = f"{log_dir}_staging/{uuid.uuid4().hex}"
+        kept.select(*ACTIVITY_COLUMNS, "export_day").unionByName(rows).write.parquet(staging)
+        rows = read_parquet(spark, staging)
     # At most ``files_per_day`` writers (and files) per day partition.
     rows = spread_by_key(rows, "export_day", files_per_day, "engagement_id")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -67,3 +67,27 @@ def test_streams_survive_restart_with_new_files(spark, small, workdir):
     expected_totals = activity.groupBy("category").sum("engagement_score")
     assert rows(read_parquet(spark, f"{workdir}/totals")) == rows(expected_totals)
     assert rows(read_parquet(spark, f"{workdir}/unique")) == rows(raw.engagement.distinct())
+
+
+def test_merge_upserts_by_key(spark, workdir):
+    import datetime as dt
+
+    from tests.rows import event, exports, post, user
+
+    day = dt.datetime(2026, 1, 5, 12, 0)
+    first = exports(spark, [post("P1001", uid="U1")],
+                    [event("E1", "P11", etype="LIKE", exported_at=day),
+                     event("E2", "P11", etype="SHARE", exported_at=day)], [user("U1")])
+    enriched = merge.save_enriched_posts(cleaning.clean_posts(first.posts),
+                                         cleaning.clean_users(first.users), f"{workdir}/posts")
+    land_export_batches(first.engagement, f"{workdir}/landing1")
+    merge.merge_engagement_batches(spark, f"{workdir}/landing1", enriched, f"{workdir}/t",
+                                   f"{workdir}/log")
+    # A re-export of the same day changes E1 and no longer lists E2.
+    again = exports(spark, [], [event("E1", "P11", etype="COMMENT", exported_at=day)], [])
+    land_export_batches(again.engagement, f"{workdir}/landing2")
+    merge.merge_engagement_batches(spark, f"{workdir}/landing2", enriched, f"{workdir}/t",
+                                   f"{workdir}/log", days=["2026-01-05"])
+    got = sorted((r.engagement_id, r.engagement_score)
+                 for r in merge.read_activity_target(spark, f"{workdir}/t").collect())
+    assert got == [("E1", 2), ("E2", 3)]
