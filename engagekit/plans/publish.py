@@ -151,11 +151,12 @@ def publish_outputs(spark: SparkSession, raw: RawExports, out_dir: str,
         stored = [(f.name, f.dataType) for f in readback.schema.fields]
         if stored != [(f.name, f.dataType) for f in CATEGORY_SCHEMA.fields]:
             raise ReadBackMismatch(f"category schema changed: {readback.schema}")
-        # The summary has one row per category, so equal row counts plus no
-        # row missing on either side means the read-back equals the rows written.
-        differs = (readback.count() != category.count()
-                   or readback.subtract(category).limit(1).count() > 0
-                   or category.subtract(readback).limit(1).count() > 0)
+        # Each side has one row per category, so in their union every row
+        # must appear exactly twice: a row missing, altered or repeated on
+        # either side shows up with another count. One small job.
+        cols = [f.name for f in CATEGORY_SCHEMA.fields]
+        differs = (readback.select(*cols).unionByName(category.select(*cols))
+                   .groupBy(*cols).count().where(F.col("count") != 2).limit(1).count())
         if differs:
             raise ReadBackMismatch("category summary read back differs from the written rows")
     report = read_parquet(spark, f"{out_dir}/parquet/{CREATOR_DIR}", CREATOR_BY_PROFILE_SCHEMA)
