@@ -163,3 +163,9 @@ def approx_distinct_engaged_posts_by_region(activity: DataFrame, rsd: float = 0.
     """Exact score and an estimate of distinct engaged posts per region."""
     return activity.groupBy("region").agg(
         _total(), F.approx_count_distinct("post_id", rsd).cast("double").alias("approx_posts"))
+
+
+def creator_engagement_by_post_type(activity: DataFrame) -> DataFrame:
+    """Events and score per post author and post format, to see which
+    formats work for which creators (NULL post type is its own group)."""
+    return activity.groupBy("user_id", "post_type").agg(_events(), _total())

@@ -129,3 +129,25 @@ def export_lag_report(events_with_export_time: DataFrame) -> DataFrame:
     return lagged.groupBy(band.alias("lag_band")).agg(
         F.count(F.lit(1)).alias("events"),
         (F.max("_lag") / float(hour)).cast("double").alias("max_lag_hours"))
+
+
+#: Hours after the event within which an exported row counts as on time.
+LATE_AFTER_HOURS = 48
+
+
+def late_engagement_by_category(activity_with_export_time: DataFrame,
+                                late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
+    """Per category, events with a parsed time and how many of them (and how
+    much score) reached the export more than ``late_after_hours`` after the
+    event, read as UTC: how final a daily report is when it is first run."""
+    t = parse_event_time("timestamp")
+    lag_us = F.unix_micros("exported_at") - epoch_micros_of_wall_clock(t)
+    timed = activity_with_export_time.select(
+        "category", "engagement_score", lag_us.alias("_lag")).where(F.col("_lag").isNotNull())
+    late = F.col("_lag") > F.lit(late_after_hours * 3_600_000_000)
+    agg = timed.groupBy("category").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(late).alias("late_events"),
+        F.coalesce(F.sum(F.when(late, F.col("engagement_score"))), F.lit(0))
+        .cast("bigint").alias("late_score"))
+    return agg.select("category", "events", "late_events", "late_score",
+                      (F.col("late_events") / F.col("events")).cast("double").alias("late_share"))

@@ -132,6 +132,16 @@ def engagement_rollup(spark: SparkSession, root: str) -> DataFrame:
     return summaries.engagement_rollup(_activity(spark, root))
 
 
+def creator_engagement_by_post_type(spark: SparkSession, root: str) -> DataFrame:
+    """Events and score per post author and post format."""
+    return summaries.creator_engagement_by_post_type(_activity(spark, root))
+
+
+def late_engagement_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Per category, how much engagement reaches the export more than 48 hours late."""
+    return timeline.late_engagement_by_category(_activity(spark, root, keep_export_time=True))
+
+
 def approx_distinct_actors_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Exact events and an estimate (within a few percent) of distinct engaging users per
     category.
