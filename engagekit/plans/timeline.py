@@ -151,3 +151,34 @@ def late_engagement_by_category(activity_with_export_time: DataFrame,
         .cast("bigint").alias("late_score"))
     return agg.select("category", "events", "late_events", "late_score",
                       (F.col("late_events") / F.col("events")).cast("double").alias("late_share"))
+
+
+def post_created_hourly_profile(posts: DataFrame) -> DataFrame:
+    """Clean posts created per weekday (1 = Monday) and hour, from the parsed
+    creation time, to compare posting times with engagement times."""
+    created = (posts.select(parse_event_time("created_at").alias("t"))
+               .where(F.col("t").isNotNull()))
+    return created.groupBy(
+        (F.weekday(F.col("t").cast("date")) + 1).cast("int").alias("day_of_week"),
+        F.hour("t").cast("int").alias("hour_of_day")).agg(F.count(F.lit(1)).alias("posts"))
+
+
+def creator_retention_by_month(activity: DataFrame) -> DataFrame:
+    """Per calendar month, authors with scored engagement in it and how many of
+    them also have engagement in the following month.
+
+    Author-months are reduced to distinct pairs first; the next-month check
+    is an equi-join of those pairs with the same pairs shifted back a month,
+    so no author's history is gathered in one place.
+    """
+    months = (activity.select("user_id", F.trunc(parse_event_time("timestamp").cast("date"),
+                                                 "month").alias("month"))
+              .where(F.col("month").isNotNull()).distinct())
+    following = months.select("user_id", F.add_months("month", -1).alias("month"),
+                              F.lit(True).alias("_next"))
+    joined = months.join(following, ["user_id", "month"], "left")
+    agg = joined.groupBy("month").agg(F.count(F.lit(1)).alias("active_authors"),
+                                      F.count("_next").alias("retained_next_month"))
+    return agg.select("month", "active_authors", "retained_next_month",
+                      (F.col("retained_next_month") / F.col("active_authors")).cast("double")
+                      .alias("retention_rate"))

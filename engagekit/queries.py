@@ -262,6 +262,17 @@ def rolling_7day_category_engagement(spark: SparkSession, root: str) -> DataFram
     return timeline.rolling_7day_category_engagement(_activity(spark, root))
 
 
+def post_created_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Clean posts created per weekday and hour of day."""
+    posts = cleaning.clean_posts(load_exports(spark, root).posts, columns=["created_at"])
+    return timeline.post_created_hourly_profile(posts)
+
+
+def creator_retention_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Authors active per month and how many are active again the next month."""
+    return timeline.creator_retention_by_month(_activity(spark, root))
+
+
 def actor_activity_top(spark: SparkSession, root: str) -> DataFrame:
     """The 100 most active engaging users, with their score and the posts they touched."""
     events = cleaning.clean_engagement(load_exports(spark, root).engagement,
