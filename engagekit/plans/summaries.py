@@ -169,3 +169,12 @@ def creator_engagement_by_post_type(activity: DataFrame) -> DataFrame:
     """Events and score per post author and post format, to see which
     formats work for which creators (NULL post type is its own group)."""
     return activity.groupBy("user_id", "post_type").agg(_events(), _total())
+
+
+def category_engagement_by_account_type(activity: DataFrame) -> DataFrame:
+    """Events, score and distinct creators per (category, normalised account
+    type), to see which kinds of accounts drive each topic; rows without a
+    profile form the NULL account type."""
+    keyed = activity.select("category", normalize_text("account_type").alias("account_type"),
+                            "engagement_score", "creator_user_id")
+    return keyed.groupBy("category", "account_type").agg(_events(), _total(), _creators())

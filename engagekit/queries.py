@@ -137,6 +137,11 @@ def creator_engagement_by_post_type(spark: SparkSession, root: str) -> DataFrame
     return summaries.creator_engagement_by_post_type(_activity(spark, root))
 
 
+def category_engagement_by_account_type(spark: SparkSession, root: str) -> DataFrame:
+    """Events, score and creators per category and normalised account type."""
+    return summaries.category_engagement_by_account_type(_activity(spark, root))
+
+
 def late_engagement_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Per category, how much engagement reaches the export more than 48 hours late."""
     return timeline.late_engagement_by_category(_activity(spark, root, keep_export_time=True))
