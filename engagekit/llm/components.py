@@ -25,8 +25,9 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b") ->
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        # Neighbours above a node move to the smallest node around it ...
-        up = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        # Neighbours above a node move to the smallest node around it. Dealing the
+        # minima anew leaves the join free to split a node with very many links ...
+        up = both.where("v > u").join(least.hint("rebalance"), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         # ... then each node and all below it move to the smallest below it.
         low = up.groupBy("u").agg(F.min("v").alias("m"))
         down = up.join(low, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))

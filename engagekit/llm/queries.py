@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from engagekit.llm.near_dedup import near_duplicates
+from engagekit.llm.vector_dedup import near_duplicate_vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +15,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's near-duplicate group, and the one that stays of each."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def vector_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and near-duplicate group within its label."""
+    return near_duplicate_vectors(table(spark, folder, "embeddings"))
