@@ -2,10 +2,29 @@
 
 from __future__ import annotations
 
+import zlib
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from engagekit.llm.line_dedup import without_repeated_lines
+from engagekit.llm.mixing import mixed_copies
 from engagekit.llm.near_dedup import near_duplicates
+from engagekit.llm.packing import packed_sequences
+from engagekit.llm.tables import stored
+from engagekit.llm.token_files import read_token_files, write_token_files
+from engagekit.llm.token_ids import tokenizer_definition
 from engagekit.llm.vector_dedup import near_duplicate_vectors
+from engagekit.operators.ranking import running_position
+from engagekit.session import new_run_dir
+
+
+@F.pandas_udf(T.LongType())
+def checksum(ids: pd.Series) -> pd.Series:
+    """The unsigned CRC-32 of bytes."""
+    return ids.map(zlib.crc32)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +39,32 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def vector_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's links and near-duplicate group within its label."""
     return near_duplicate_vectors(table(spark, folder, "embeddings"))
+
+
+def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without lines that recur across documents."""
+    left = without_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"), counts=True)
+    text = F.coalesce("text", F.lit(""))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(text, 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix takes of each document, and its source's target."""
+    mix = mixed_copies(table(spark, folder, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    pieces = packed_sequences(table(spark, folder, "documents"), tokenizer_definition("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", checksum("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """What token files of all documents hold when they are read back."""
+    path = new_run_dir(spark, "token-files")
+    write_token_files(table(spark, folder, "documents"), path, tokenizer_definition("byte_bpe_50k.json"), end_id=2)
+    read = read_token_files(spark, path)
+    found = stored(read.select("doc_id", "n_tokens", checksum("ids").alias("ids_crc32")), "token-checksums")
+    return running_position(found, [F.asc("doc_id")], "n_tokens", running_col="until").select(
+        "doc_id", (F.col("until") - F.col("n_tokens")).alias("start"), "n_tokens", "ids_crc32")
