@@ -88,7 +88,7 @@ def _tokenised(definition: str, end_id: int) -> Callable[[Iterator[pa.RecordBatc
     def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(definition)
         for batch in batches:
-            ids = [words.text(text or "") + end for text in batch["text"].to_pylist()]
+            ids = list(words.texts(batch["text"].to_pylist(), end))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([len(x) // ID_BYTES for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                 ["doc_id", "doc_tokens", "ids"])

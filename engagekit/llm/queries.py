@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from engagekit.llm.fingerprints import as_text, edited_fingerprints, resemblance
 from engagekit.llm.line_dedup import without_repeated_lines
 from engagekit.llm.mixing import mixed_copies
 from engagekit.llm.near_dedup import near_duplicates
 from engagekit.llm.packing import packed_sequences
+from engagekit.llm.personal_data import KINDS, count_of, listed, personal_data
 from engagekit.llm.tables import stored
 from engagekit.llm.token_files import read_token_files, write_token_files
 from engagekit.llm.token_ids import tokenizer_definition
@@ -68,3 +70,21 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     found = stored(read.select("doc_id", "n_tokens", checksum("ids").alias("ids_crc32")), "token-checksums")
     return running_position(found, [F.asc("doc_id")], "n_tokens", running_col="until").select(
         "doc_id", (F.col("until") - F.col("n_tokens")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and of edited copies, with their likeness."""
+    found = edited_fingerprints(table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text(F.col("fingerprint")).alias("fingerprint"),
+        as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"),
+        resemblance(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        resemblance(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """How much personal data of each kind each document has, and where."""
+    found = personal_data(table(spark, folder, "documents"))
+    counts = [count_of(F.col("base"), kind).alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+                        listed(F.array_sort(F.concat("base", "added"))).alias("spans"))

@@ -107,9 +107,9 @@ def _blocks(definition: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]]
         words = encoder(definition)
         doc_ids, ids, size = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+            for doc_id, found in zip(batch["doc_id"].to_pylist(), words.texts(batch["text"].to_pylist(), end)):
                 doc_ids.append(doc_id)
-                ids.append(words.text(text or "") + end)
+                ids.append(found)
                 size += len(ids[-1]) // 4
                 if size >= BLOCK_IDS:
                     yield block(doc_ids, ids)

@@ -1,9 +1,10 @@
-"""Token ids of whole texts with the tokenizers library, words being encoded once."""
+"""Token ids of whole texts with the tokenizers library, common words being encoded once."""
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -12,9 +13,11 @@ from tokenizers import Tokenizer
 #: A single space between two other characters. The tokenizers in use never join
 #: what lies before it to what lies after it, so the parts can be encoded alone.
 CUT = re.compile(r"(?<=\S) (?=\S)")
-#: Encoded words that a Python worker remembers, and the longest it remembers.
-WORDS = 1_000_000
-LONGEST = 40
+#: Words whose ids a Python worker remembers.
+WORDS = 400_000
+#: Characters of texts that are looked up together, and new words that are encoded together.
+TEXT_RUN = 1_000_000
+WORD_RUN = 100
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
@@ -23,23 +26,51 @@ def tokenizer_definition(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-class Encoder(dict):
-    """Ids of words as little-endian unsigned 32-bit numbers, by word."""
+class Encoder:
+    """Ids as little-endian unsigned 32-bit numbers; special tokens in a text are ordinary text."""
 
     def __init__(self, definition: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
+        special = {token.content: number for number, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.separator, self.separator_id = next(iter(special.items()))
+        self.special = re.compile("|".join(map(re.escape, special)))
+        self.words: dict[str, bytes] = {}
+
+    def one(self, text: str) -> bytes:
         self.tokenizer.encode_special_tokens = True
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) <= LONGEST and len(self) < WORDS:
-            self[word] = ids
-        return ids
+    def learn(self, words: list[str]) -> None:
+        """Encode words that follow a space, many at a time with a special token between them."""
+        plain = [" " + word for word in words if not self.special.search(word)]
+        self.words.update((word, self.one(" " + word)) for word in words if self.special.search(word))
+        self.tokenizer.encode_special_tokens = False
+        for first in range(0, len(plain), WORD_RUN):
+            run = plain[first:first + WORD_RUN]
+            [encoded] = self.tokenizer.encode_batch_fast([self.separator.join(run)], add_special_tokens=False)
+            ids = np.array(encoded.ids, "<u4")
+            ends = [*(np.flatnonzero(ids == self.separator_id) * 4).tolist(), len(ids) * 4]
+            data, start = ids.tobytes(), 0
+            for word, end in zip(run, ends, strict=True):
+                self.words[word[1:]] = data[start:end]
+                start = end + 4
 
-    def text(self, text: str) -> bytes:
-        first, *rest = CUT.split(text)
-        return self[first] + b"".join([self[" " + word] for word in rest])
+    def texts(self, texts: list[str | None], end: bytes = b"") -> Iterator[bytes]:
+        """The ids of each text, null as empty, with ``end`` after them."""
+        first = 0
+        while first < len(texts):
+            run, size = [], 0
+            while first < len(texts) and size < TEXT_RUN:
+                run.append(CUT.split(texts[first] or ""))
+                size += len(texts[first] or "")
+                first += 1
+            new = list(set().union(*(words[1:] for words in run)).difference(self.words))
+            self.learn(new)
+            find = self.words.__getitem__
+            for words in run:
+                yield b"".join([self.one(words[0]), *map(find, words[1:]), end])
+            for word in new[max(0, WORDS - len(self.words) + len(new)):]:
+                del self.words[word]
 
 
 @lru_cache(maxsize=2)
