@@ -167,9 +167,9 @@ def personal_data(docs: DataFrame) -> DataFrame:
     rows = documents(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = rows.select("doc_id", fixed_spans(F.col("text")).alias("base"),
                         F.when(F.col("text").rlike("[0-9]"), spans(F.col("text"), CREDENTIAL)).alias("candidates"))
-    found = found.withColumn("candidates", F.transform(F.filter("candidates", lambda c: ~F.exists(
+    # Read back from a table, the spans aren't searched for again with each candidate.
+    found = stored(found, "personal-data").withColumn("candidates", F.transform(F.filter("candidates", lambda c: ~F.exists(
         "base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))), _judged))
-    found = stored(found, "personal-data")
     combined = found.select(F.inline("candidates")).groupBy(*VOTES, *FEATURES).count().collect()
     counts: dict[tuple[int, ...], int] = {}
     for row in combined:

@@ -5,16 +5,18 @@ from __future__ import annotations
 import zlib
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from engagekit.llm.fingerprints import as_text, edited_fingerprints, resemblance
+from engagekit.llm.language import identified_languages, language_filters
 from engagekit.llm.line_dedup import without_repeated_lines
 from engagekit.llm.mixing import mixed_copies
 from engagekit.llm.near_dedup import near_duplicates
 from engagekit.llm.packing import packed_sequences
 from engagekit.llm.personal_data import KINDS, count_of, listed, personal_data
+from engagekit.llm.quality import quality_classifier, quality_scores, text_statistics
 from engagekit.llm.tables import stored
 from engagekit.llm.token_files import read_token_files, write_token_files
 from engagekit.llm.token_ids import tokenizer_definition
@@ -88,3 +90,25 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [count_of(F.col("base"), kind).alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
                         listed(F.array_sort(F.concat("base", "added"))).alias("spans"))
+
+
+def fold(folds: int) -> Column:
+    """The fold of a row: the CRC-32 of its doc_id's digits, modulo ``folds``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for each document, learned from the good ones outside the held-out fold."""
+    described = stored(text_statistics(table(spark, folder, "documents")), "text-statistics")
+    held_out = fold(4) == 2
+    model = quality_classifier(described.where(~held_out), table(spark, folder, "labels").where("quality = 1").where(~held_out))
+    return quality_scores(described, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from those outside the held-out fold."""
+    docs = table(spark, folder, "documents")
+    held_out = fold(3) == 1
+    found = identified_languages(docs, language_filters(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
