@@ -30,7 +30,8 @@ def block_pairs(groups: DataFrame) -> DataFrame:
     with the group.
     """
     sizes = groups.groupBy("center").agg(F.ceil(F.count("*") / BLOCK).alias("n"))
-    cut = groups.join(sizes, "center").withColumn("own", F.pmod(F.xxhash64("id"), "n"))
+    # Dealing the sizes anew leaves the join free to split a very large group.
+    cut = groups.join(sizes.hint("rebalance"), "center").withColumn("own", F.pmod(F.xxhash64("id"), "n"))
     return (cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)))
             .where("n = 1 or own != other")
             .select("center", "id", "n", "own", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")))
