@@ -70,9 +70,13 @@ def parse_join_date(c: Column | str) -> Column:
 
 
 def epoch_micros_of_wall_clock(c: Column | str) -> Column:
-    """Microseconds since 1970-01-01 of a wall-clock time read as UTC."""
-    return F.timestamp_diff(
-        "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(c))
+    """Microseconds since 1970-01-01 of a wall-clock time read as UTC.
+
+    Built from the time's own fields, so the session time zone has no part in it.
+    """
+    col = _col(c)
+    minutes = (F.unix_date(col.cast("date")).cast("bigint") * 24 + F.hour(col)) * 60 + F.minute(col)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), col) * 1_000_000).cast("bigint")
 
 
 def hour_start(c: Column | str) -> Column:

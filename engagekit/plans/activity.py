@@ -27,8 +27,11 @@ ACTIVITY_VIEW = "social_media_activity"
 
 
 def enrich_posts(posts: DataFrame, users: DataFrame) -> DataFrame:
-    """Clean posts left-joined to clean profiles on the author id."""
-    return posts.join(users, posts["user_id"] == users["creator_user_id"], "left")
+    """Clean posts left-joined to clean profiles on the author id.
+
+    Dealing the profiles anew leaves the join free to split an author with very many posts.
+    """
+    return posts.join(users.hint("rebalance"), posts["user_id"] == users["creator_user_id"], "left")
 
 
 def attach_events(enriched_posts: DataFrame, events: DataFrame,

@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from engagekit.operators.layout import spread_by_key
 from engagekit.plans.activity import ACTIVITY_COLUMNS, attach_events, enrich_posts
 from engagekit.plans.cleaning import USER_COLUMNS, clean_engagement, scored_only
 from engagekit.sources.files import read_parquet
@@ -72,20 +71,16 @@ def save_enriched_posts(posts: DataFrame, users: DataFrame, path: str) -> DataFr
 
 
 def merge_engagement_batches(spark: SparkSession, landing_dir: str, enriched_posts: DataFrame,
-                             target_dir: str, log_dir: str, days: list[str] | None = None,
-                             max_batches: int | None = None, files_per_day: int = 2) -> list[str]:
+                             target_dir: str, log_dir: str, days: list[str] | None = None) -> list[str]:
     """Merge pending daily batches into the activity target; return the days merged.
 
     Pending days are the landed days not yet in the log (or ``days`` when
-    given, merged again even if logged). At most ``max_batches`` days are
-    merged, oldest first. All chosen days are merged in one job: each is its
+    given, merged again even if logged). All chosen days are merged in one job: each is its
     own partition, so merging them together equals merging them one by one.
     Only the chosen days' landed folders are read (partition pruning).
     """
     todo = sorted(days) if days is not None else [
         d for d in landed_days(spark, landing_dir) if d not in set(merged_days(spark, log_dir))]
-    if max_batches is not None:
-        todo = todo[:max_batches]
     if not todo:
         return []
     chosen = [dt.date.fromisoformat(d) for d in todo]
@@ -102,9 +97,8 @@ def merge_engagement_batches(spark: SparkSession, landing_dir: str, enriched_pos
         staging = f"{log_dir}_staging/{uuid.uuid4().hex}"
         kept.select(*ACTIVITY_COLUMNS, "export_day").unionByName(rows).write.parquet(staging)
         rows = read_parquet(spark, staging)
-    # At most ``files_per_day`` writers (and files) per day partition.
-    rows = spread_by_key(rows, "export_day", files_per_day, "engagement_id")
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Days are dealt to tasks by their size: a busy day is split, quiet ones share a task.
+    (rows.hint("rebalance", "export_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("export_day").parquet(target_dir))
     (spark.createDataFrame([(d,) for d in todo], "export_day string")
      .select(F.col("export_day").cast("date")).write.mode("append").parquet(log_dir))

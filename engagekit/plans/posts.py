@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from engagekit.functions.times import parse_event_time
+from engagekit.functions.times import epoch_micros_of_wall_clock, parse_event_time
 from engagekit.operators.ranking import top_n, top_n_per_group
 from engagekit.plans.cleaning import scored_only
 
@@ -107,6 +107,21 @@ def time_to_first_engagement(posts: DataFrame, events: DataFrame) -> DataFrame:
     created = posts.select("post_id", "user_id", "category",
                            parse_event_time("created_at").alias("created"))
     joined = created.where(F.col("created").isNotNull()).join(first, "post_id", "inner")
-    minutes = F.timestamp_diff("MICROSECOND", F.col("created"), F.col("first_event_time")) / 6.0e7
+    minutes = (epoch_micros_of_wall_clock("first_event_time") - epoch_micros_of_wall_clock("created")) / 6.0e7
     return joined.select("post_id", "user_id", "category", "first_event_time",
                          minutes.cast("double").alias("minutes_to_first"))
+
+
+def creator_first_post_to_engagement(posts: DataFrame, events: DataFrame) -> DataFrame:
+    """Days from each author's first timed post to the first scored, timed event on any such post.
+
+    Events are reduced to one row per post before the join, so a post with
+    very many events brings one row to it.
+    """
+    first = scored_only(events).groupBy("post_id").agg(F.min(parse_event_time("timestamp")).alias("event_time"))
+    created = posts.select("post_id", "user_id", parse_event_time("created_at").alias("created"))
+    authors = created.where(F.col("created").isNotNull()).join(first, "post_id", "left").groupBy("user_id").agg(
+        F.min("created").alias("first_post_time"), F.min("event_time").alias("first_engagement_time"))
+    days = (epoch_micros_of_wall_clock("first_engagement_time") - epoch_micros_of_wall_clock("first_post_time")) / 8.64e10
+    return authors.select("user_id", "first_post_time", "first_engagement_time",
+                          days.cast("double").alias("days_to_first_engagement"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from engagekit.functions.times import parse_event_time
-from engagekit.operators.layout import materialized, spread_by_key
+from engagekit.operators.layout import materialized
 from engagekit.plans.activity import ACTIVITY_COLUMNS, build_activity, register_activity
 from engagekit.plans.summaries import creator_size_tiers, top_categories
 from engagekit.session import checkpoint_root
@@ -41,6 +41,8 @@ REGION_SCHEMA = T.StructType([T.StructField("region", T.StringType()),
 CATEGORY_DIR = "category_engagement_summary"
 CREATOR_DIR = "creator_engagement_summary"
 REGION_DIR = "region_engagement_summary"
+TOP_CATEGORIES_DIR = "top_categories"
+CREATOR_TIERS_DIR = "creator_size_tiers"
 
 
 def summary_sets(activity: DataFrame, creator_keys: tuple[str, str]) -> DataFrame:
@@ -89,8 +91,9 @@ class ReportingRun:
 
 def engagement_reporting_run(spark: SparkSession, raw: RawExports, out_dir: str) -> ReportingRun:
     """Clean, build activity, write the category, creator-by-author and region
-    summaries as headed CSV under ``out_dir``, and report top categories and
-    creator tiers through the ``social_media_activity`` view.
+    summaries, the top categories and the creator tiers as headed CSV under
+    ``out_dir``. The activity table is built once, into ``out_dir`` as well, and
+    registered as the ``social_media_activity`` view.
 
     The returned long table has one row per summary group: report
     ('category', 'creator', 'region'), group_key, group_name (username on
@@ -98,7 +101,8 @@ def engagement_reporting_run(spark: SparkSession, raw: RawExports, out_dir: str)
     summary, so it does not recompute the activity table.
     """
     checkpoint_root(spark)
-    activity = build_activity(raw)
+    write_parquet(build_activity(raw), f"{out_dir}/activity")
+    activity = spark.read.parquet(f"{out_dir}/activity")
     register_activity(activity)
     keys = ("user_id", "username")
     combined = summary_sets(activity, keys).checkpoint(eager=True)
@@ -113,7 +117,10 @@ def engagement_reporting_run(spark: SparkSession, raw: RawExports, out_dir: str)
         .otherwise(F.col("region")).alias("group_key"),
         F.when(F.col("report") == "creator", F.col("username")).alias("group_name"),
         "total")
-    return ReportingRun(long, top_categories(spark, activity), creator_size_tiers(activity))
+    top, tiers = top_categories(spark, activity), creator_size_tiers(activity)
+    write_csv(single_file(top), f"{out_dir}/{TOP_CATEGORIES_DIR}")
+    write_csv(tiers, f"{out_dir}/{CREATOR_TIERS_DIR}")
+    return ReportingRun(long, top, tiers)
 
 
 @dataclass(frozen=True)
@@ -176,20 +183,17 @@ def json_summary_export(spark: SparkSession, raw: RawExports, out_dir: str) -> D
     return read_json(spark, f"{out_dir}/{CATEGORY_DIR}", CATEGORY_SCHEMA)
 
 
-def activity_day_partitioned_write(spark: SparkSession, raw: RawExports, out_dir: str,
-                                   files_per_day: int = 4) -> DataFrame:
+def activity_day_partitioned_write(spark: SparkSession, raw: RawExports, out_dir: str) -> DataFrame:
     """Write activity as Parquet partitioned by event day and read it back.
 
     event_date is the date of the parsed engagement time (NULL when it does
-    not parse, stored in its own folder). Rows are hash-partitioned by
-    (day, salt) first, so each day is written by at most ``files_per_day``
-    tasks, a busy day is shared among them, and the file count stays
-    proportional to the number of days.
+    not parse, stored in its own folder). Days are dealt to tasks by their size
+    first: a busy day is split among several and quiet days share one.
     """
     activity = build_activity(raw).withColumn(
         "event_date", parse_event_time("timestamp").cast("date"))
     path = f"{out_dir}/activity_by_event_date"
-    write_parquet(spread_by_key(activity, "event_date", files_per_day, "engagement_id"),
+    write_parquet(activity.hint("rebalance", "event_date"),
                   path, partition_by=["event_date"])
     schema = T.StructType(activity.schema.fields)
     return read_parquet(spark, path, schema).select(*ACTIVITY_COLUMNS, "event_date")

@@ -110,7 +110,8 @@ def post_id_repair_audit(raw_posts: DataFrame, clean_events: DataFrame) -> DataF
 
 def orphan_engagement(clean_posts: DataFrame, clean_events: DataFrame) -> DataFrame:
     """Scored events whose post_id matches no clean post."""
-    posts = clean_posts.select("post_id").distinct()
+    # Dealing the ids anew leaves the join free to split a post with very many events.
+    posts = clean_posts.select("post_id").hint("rebalance")
     return scored_only(clean_events).join(posts, "post_id", "left_anti").select(
         "engagement_id", "post_id", "engagement_type", "engagement_score")
 
@@ -234,12 +235,12 @@ def data_quality_report(raw: RawExports, clean_posts: DataFrame, clean_events: D
 
     profiles = clean_users.select(F.col("creator_user_id").alias("user_id"),
                                   F.lit(True).alias("_profile"))
-    posts = clean_posts.join(profiles, "user_id", "left").agg(
+    posts = clean_posts.join(profiles.hint("rebalance"), "user_id", "left").agg(
         bad_time("created_at", parse_event_time),
         F.count_if(F.col("_profile").isNull()).alias("no_profile"))
     parts.append(_checks("posts", posts, ["bad_time", "no_profile"]))
 
-    post_ids = clean_posts.select("post_id").distinct().withColumn("_post", F.lit(True))
+    post_ids = clean_posts.select("post_id", F.lit(True).alias("_post")).hint("rebalance")
     events = clean_events.join(post_ids, "post_id", "left").agg(
         bad_time("timestamp", parse_event_time),
         F.count_if(F.col("engagement_score") <= 0).alias("unscored"),

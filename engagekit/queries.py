@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from engagekit.functions.times import event_time_format, parse_event_time, parse_join_date
-from engagekit.operators.layout import hash_partition_report
 from engagekit.operators.sampling import bernoulli_sample
 from engagekit.plans import activity as act
 from engagekit.plans import cleaning, creators, merge, publish, quality, summaries, timeline
 from engagekit.plans import posts as posts_plan
 from engagekit.session import new_run_dir
-from engagekit.sources.exports import load_exports
+from engagekit.sources.exports import EXPORT_NAMES, RawExports, load_exports, read_stored
 from engagekit.sources.files import read_parquet, write_parquet
 from engagekit.sources.landing import land_export_batches, land_export_files
 from engagekit.sources.schemas import ENGAGEMENT_SCHEMA
@@ -216,6 +215,12 @@ def approx_post_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return posts_plan.approx_post_score_quantiles(post_engagement_summary(spark, root))
 
 
+def creator_first_post_to_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Days from each creator's first post to their first scored engagement."""
+    posts, events, _ = _posts_and_events(spark, root, ["user_id", "created_at"], _TYPED_EVENTS + ["timestamp"])
+    return posts_plan.creator_first_post_to_engagement(posts, events)
+
+
 def time_to_first_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Minutes from each post's creation to its first scored, timed event."""
     posts, events, _ = _posts_and_events(spark, root, ["user_id", "category", "created_at"],
@@ -323,8 +328,16 @@ def sampled_activity(spark: SparkSession, root: str) -> DataFrame:
 # Inspection and data quality
 
 def inspect_raw_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Each raw column's position, stored type, table row count and NULL count."""
-    return quality.inspect_raw_exports(load_exports(spark, root, validate=True)).columns
+    """Each raw column's position, stored type, table row count and NULL count.
+
+    The columns are those the files have, declared or not. The posts in category
+    Technology and the length of each post's category are written to a run folder.
+    """
+    found = quality.inspect_raw_exports(RawExports(*(read_stored(spark, root, n) for n in EXPORT_NAMES)))
+    declared, path = load_exports(spark, root, validate=True).posts, new_run_dir(spark, "inspection")
+    write_parquet(quality.posts_in_category(declared), f"{path}/technology_posts")
+    write_parquet(quality.category_name_length(declared), f"{path}/category_name_length")
+    return found.columns
 
 
 def raw_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -395,12 +408,16 @@ def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows cleaning rejects, counted per key and reason, written as their own table."""
+    """Raw rows cleaning rejects, counted per key and reason, written as their own table.
+
+    The activity table of the valid rows is written beside it.
+    """
     raw = load_exports(spark, root)
     rejects = quality.quarantine(raw, cleaning.clean_posts(raw.posts, columns=[]))
-    path = f"{new_run_dir(spark, 'quarantine')}/quarantine"
-    write_parquet(rejects, path)
-    return read_parquet(spark, path)
+    path = new_run_dir(spark, "quarantine")
+    write_parquet(rejects, f"{path}/quarantine")
+    write_parquet(_activity(spark, root), f"{path}/activity")
+    return read_parquet(spark, f"{path}/quarantine")
 
 
 def activity_key_skew(spark: SparkSession, root: str) -> DataFrame:
@@ -410,12 +427,6 @@ def activity_key_skew(spark: SparkSession, root: str) -> DataFrame:
     return quality.activity_key_skew(_activity(spark, root))
 
 
-def activity_partition_report(spark: SparkSession, root: str) -> DataFrame:
-    """Rows per partition if the activity table were hash-partitioned into
-    200 partitions by post_id, as a join on post_id would shuffle it."""
-    return hash_partition_report(_activity(spark, root), "post_id", 200)
-
-
 # Publishing runs
 
 def engagement_reporting_run(spark: SparkSession, root: str) -> DataFrame:

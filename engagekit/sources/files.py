@@ -34,8 +34,8 @@ _CSV_READ_OPTIONS = {
 
 
 def single_file(df: DataFrame) -> DataFrame:
-    """Collapse to one partition without a shuffle (for small summaries)."""
-    return df.coalesce(1)
+    """One partition for a small summary; what computes it stays parallel."""
+    return df.repartition(1)
 
 
 def spread(df: DataFrame, n: int) -> DataFrame:

@@ -36,7 +36,6 @@ class StreamSettings:
 
     checkpoint_dir: str
     max_files_per_trigger: int = 4
-    dedupe_watermark: str | None = None
 
 
 def read_engagement_stream(spark: SparkSession, landing_dir: str,
@@ -48,29 +47,24 @@ def read_engagement_stream(spark: SparkSession, landing_dir: str,
             .parquet(landing_dir))
 
 
-def dedupe_stream(events: DataFrame, key: str = "engagement_id",
-                  watermark: str | None = None) -> DataFrame:
+def dedupe_stream(events: DataFrame, key: str = "engagement_id") -> DataFrame:
     """Emit each ``key`` once over the whole stream (state kept across restarts)."""
-    if watermark:
-        return events.withWatermark("exported_at", watermark).dropDuplicates([key, "exported_at"])
     return events.dropDuplicates([key])
 
 
-def clean_event_stream(events: DataFrame, weights: dict[str, int] = SCORE_WEIGHTS,
-                       watermark: str | None = None) -> DataFrame:
+def clean_event_stream(events: DataFrame, weights: dict[str, int] = SCORE_WEIGHTS) -> DataFrame:
     """Clean streamed events as the batch cleaning does, keeping exported_at."""
     cleaned = (events.select(*ENGAGEMENT_COLUMNS, "exported_at")
                .withColumn("engagement_value", lenient_int("engagement_value"))
                .dropna(how="any", subset=REQUIRED_COLUMNS["engagement"]))
-    deduped = dedupe_stream(cleaned, watermark=watermark)
+    deduped = dedupe_stream(cleaned)
     typed = deduped.withColumn("engagement_type", normalize_text("engagement_type"))
     return typed.withColumn("engagement_score", engagement_score("engagement_type", weights))
 
 
-def activity_stream(events: DataFrame, enriched_posts: DataFrame,
-                    watermark: str | None = None) -> DataFrame:
+def activity_stream(events: DataFrame, enriched_posts: DataFrame) -> DataFrame:
     """Scored, enriched activity rows (18 columns plus exported_at) from a stream."""
-    cleaned = clean_event_stream(events, watermark=watermark)
+    cleaned = clean_event_stream(events)
     scored = cleaned.where(F.col("engagement_score") > 0)
     return attach_events(enriched_posts, scored).select(*ACTIVITY_COLUMNS, "exported_at")
 
@@ -86,7 +80,7 @@ def ingest_activity(spark: SparkSession, landing_dir: str, enriched_posts: DataF
     """Append scored activity rows to a Parquet sink until the landed files are consumed."""
     rows = activity_stream(read_engagement_stream(spark, landing_dir,
                                                   settings.max_files_per_trigger),
-                           enriched_posts, settings.dedupe_watermark)
+                           enriched_posts)
     query = (rows.select(*ACTIVITY_COLUMNS).writeStream.format("parquet")
              .option("checkpointLocation", settings.checkpoint_dir)
              .outputMode("append").trigger(availableNow=True).start(sink_dir))
@@ -97,8 +91,7 @@ def dedupe_engagement(spark: SparkSession, landing_dir: str, sink_dir: str,
                       settings: StreamSettings) -> None:
     """Append each engagement id's first raw row to a Parquet sink."""
     events = read_engagement_stream(spark, landing_dir, settings.max_files_per_trigger)
-    unique = dedupe_stream(events.select(*[f.name for f in ENGAGEMENT_SCHEMA.fields]),
-                           watermark=settings.dedupe_watermark)
+    unique = dedupe_stream(events.select(*[f.name for f in ENGAGEMENT_SCHEMA.fields]))
     query = (unique.writeStream.format("parquet")
              .option("checkpointLocation", settings.checkpoint_dir)
              .outputMode("append").trigger(availableNow=True).start(sink_dir))
@@ -118,7 +111,7 @@ def category_totals(spark: SparkSession, landing_dir: str, enriched_posts: DataF
     """Keep running score totals per category in a table rewritten each batch."""
     rows = activity_stream(read_engagement_stream(spark, landing_dir,
                                                   settings.max_files_per_trigger),
-                           enriched_posts, settings.dedupe_watermark)
+                           enriched_posts)
     totals = rows.groupBy("category").agg(
         F.sum("engagement_score").cast("bigint").alias("total_engagement_score"))
     query = (totals.writeStream.outputMode("complete")
@@ -144,7 +137,7 @@ def hourly_windows(spark: SparkSession, landing_dir: str, enriched_posts: DataFr
     the window's end plus ``lateness_hours`` are counted as late, not dropped."""
     rows = activity_stream(read_engagement_stream(spark, landing_dir,
                                                   settings.max_files_per_trigger),
-                           enriched_posts, settings.dedupe_watermark)
+                           enriched_posts)
     timed = (rows.withColumn("event_time", parse_event_time("timestamp"))
              .where(F.col("event_time").isNotNull())
              .withColumn("window_start", hour_start("event_time")))

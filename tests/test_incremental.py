@@ -24,7 +24,7 @@ def test_merge_is_idempotent_resumable_and_order_free(spark, small, workdir):
     merge.merge_engagement_batches(spark, f"{workdir}/landing", enriched, target, log,
                                    days=days[-5:])
     done = merge.merge_engagement_batches(spark, f"{workdir}/landing", enriched, target, log,
-                                          max_batches=3)
+                                          days=days[:3])
     assert len(done) == 3
     merge.merge_engagement_batches(spark, f"{workdir}/landing", enriched, target, log)
     expected = rows(build_activity(raw))

@@ -45,16 +45,3 @@ def test_all_summaries_share_one_total(spark, odd):
     assert by_author.agg(F.sum("creator_total_engagement")).first()[0] == total
     assert by_profile.agg(F.sum("creator_total_engagement")).first()[0] == total
     assert by_profile.count() <= by_author.count()
-
-
-def test_partition_report_accounts_for_every_row(spark, small):
-    from engagekit import queries
-
-    report = queries.activity_partition_report(spark, small)
-    a = act.build_activity(load_exports(spark, small))
-    got = report.collect()
-    assert sum(r.rows for r in got) == a.count()
-    assert all(0 <= r.partition_id < 200 for r in got)
-    assert abs(sum(r.share for r in got) - 1.0) < 1e-9
-    hottest = a.groupBy("post_id").count().orderBy(F.desc("count")).first()["count"]
-    assert max(r.rows for r in got) >= hottest

@@ -63,7 +63,7 @@ def test_json_export_keeps_empty_category(spark, workdir):
 
 def test_day_partitioned_write(spark, small, workdir):
     raw = load_exports(spark, small)
-    back = publish.activity_day_partitioned_write(spark, raw, workdir, files_per_day=2)
+    back = publish.activity_day_partitioned_write(spark, raw, workdir)
     folders = os.listdir(f"{workdir}/activity_by_event_date")
     assert "event_date=__HIVE_DEFAULT_PARTITION__" in folders
     assert back.count() == build_activity(raw).count()
