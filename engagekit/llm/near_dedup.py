@@ -128,7 +128,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .select("id", F.explode("bands").alias("bucket")))
     tasks = block_pairs(stored(candidate_groups(keys), "document-candidates"))
     tasks = tasks.groupBy("id").agg(F.collect_list(F.struct("center", "id", "one", "two")).alias("tasks"))
-    compared = (docs.join(tasks, docs["doc_id"] == tasks["id"]).select("text", "tasks")
+    # The table of tasks grows with the documents, so it is never broadcast.
+    compared = (docs.join(tasks.hint("merge"), docs["doc_id"] == tasks["id"]).select("text", "tasks")
                 .mapInArrow(_with_sets, "center long, id long, one long, two long, shingles binary"))
     links = compared.groupBy("center", "one", "two").applyInArrow(_links, "a long, b long")
     components = connected_components(links)
