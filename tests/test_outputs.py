@@ -35,9 +35,12 @@ def test_reporting_run_writes_correct_names_and_replaces(spark, small, workdir):
     for _ in range(2):
         run = publish.engagement_reporting_run(spark, raw, workdir)
         long = run.summaries
-    assert sorted(os.listdir(workdir)) == ["category_engagement_summary",
-                                           "creator_engagement_summary",
-                                           "region_engagement_summary"]
+    assert sorted(os.listdir(workdir)) == ["activity", "category_engagement_summary",
+                                           "creator_engagement_summary", "creator_size_tiers",
+                                           "region_engagement_summary", "top_categories"]
+    for frame, name in ((run.top_categories, "top_categories"), (run.creator_tiers, "creator_size_tiers")):
+        written = spark.read.option("header", True).csv(f"{workdir}/{name}")
+        assert written.columns == frame.columns and written.count() == frame.count() > 0
     csv = read_csv(spark, f"{workdir}/category_engagement_summary", publish.CATEGORY_SCHEMA)
     assert rows(csv) == rows(summaries.category_engagement(build_activity(raw)))
     sums = {r.report: r.s for r in long.groupBy("report").agg(F.sum("total").alias("s")).collect()}
