@@ -12,7 +12,13 @@ from tokenizers import Tokenizer
 
 #: A single space between two other characters. The tokenizers in use never join
 #: what lies before it to what lies after it, so the parts can be encoded alone.
-CUT = re.compile(r"(?<=\S) (?=\S)")
+#: The space stands first, so that the search goes from one space to the next.
+CUT = re.compile(r" (?<=\S )(?=\S)")
+#: A character that is a word with an id of its own when spaces surround it.
+SEPARATOR = "\0"
+#: Words of ASCII letters with up to three marks after them. The tokenizers in use part
+#: letters from marks, so a word's ids are those of its letters, then those of its marks.
+SIMPLE = re.compile(r"([A-Za-z]+)([!-/:-@\[-`{-~]{0,3})")
 #: Words whose ids a Python worker remembers.
 WORDS = 400_000
 #: Characters of texts that are looked up together, and new words that are encoded together.
@@ -31,29 +37,51 @@ class Encoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        special = {token.content: number for number, token in self.tokenizer.get_added_tokens_decoder().items()}
-        self.separator, self.separator_id = next(iter(special.items()))
-        self.special = re.compile("|".join(map(re.escape, special)))
+        self.tokenizer.encode_special_tokens = True
+        self.separator = np.frombuffer(self.one(" " + SEPARATOR), "<u4")
+        [(piece, _)] = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")
+        self.lead, self.any_case = piece[:-1], self.one("A") == self.one("a")
+        self.marks = {"": b""}
         self.words: dict[str, bytes] = {}
 
     def one(self, text: str) -> bytes:
-        self.tokenizer.encode_special_tokens = True
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        [encoded] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, "<u4").tobytes()
+
+    def letters(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of words of ASCII letters that follow a space: one piece each, so the model alone is asked."""
+        ids, ends, model = [], [0], self.tokenizer.model
+        for word in words:
+            ids += [token.id for token in model.tokenize(self.lead + (word.lower() if self.any_case else word))]
+            ends.append(len(ids) * 4)
+        data = np.array(ids, "<u4").tobytes()
+        return {word: data[start:end] for word, start, end in zip(words, ends, ends[1:])}
 
     def learn(self, words: list[str]) -> None:
-        """Encode words that follow a space, many at a time with a special token between them."""
-        plain = [" " + word for word in words if not self.special.search(word)]
-        self.words.update((word, self.one(" " + word)) for word in words if self.special.search(word))
-        self.tokenizer.encode_special_tokens = False
+        """Encode words that follow a space, those of more than letters and marks many at a time."""
+        simple, firsts, ends, plain = [], [], [], []
+        for word in words:
+            if match := SIMPLE.fullmatch(word):
+                simple.append(word)
+                firsts.append(match[1])
+                ends.append(match[2])
+            elif SEPARATOR in word or word[-1].isspace():
+                self.words[word] = self.one(" " + word)
+            else:
+                plain.append(word)
+        letters = self.letters(list(set(firsts)))
+        for word, first, marks in zip(simple, firsts, ends):
+            if marks not in self.marks:
+                self.marks[marks] = self.one(marks)
+            self.words[word] = letters[first] + self.marks[marks]
         for first in range(0, len(plain), WORD_RUN):
             run = plain[first:first + WORD_RUN]
-            [encoded] = self.tokenizer.encode_batch_fast([self.separator.join(run)], add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u4")
-            ends = [*(np.flatnonzero(ids == self.separator_id) * 4).tolist(), len(ids) * 4]
-            data, start = ids.tobytes(), 0
-            for word, end in zip(run, ends, strict=True):
-                self.words[word[1:]] = data[start:end]
-                start = end + 4
+            data = self.one("".join([f" {word} {SEPARATOR}" for word in run]))
+            ends = (np.flatnonzero(np.frombuffer(data, "<u4") == self.separator[-1]) + 1) * 4
+            start, gap = 0, self.separator.nbytes
+            for word, end in zip(run, ends.tolist(), strict=True):
+                self.words[word] = data[start:end - gap]
+                start = end
 
     def texts(self, texts: list[str | None], end: bytes = b"") -> Iterator[bytes]:
         """The ids of each text, null as empty, with ``end`` after them."""
