@@ -15,7 +15,7 @@ import pyarrow as pa
 #: Words in a shingle.
 WIDTH = 5
 #: Texts are hashed in runs of about this many bytes, to bound the memory of a task.
-RUN_BYTES = 2_000_000
+RUN_BYTES = 500_000
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

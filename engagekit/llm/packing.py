@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from engagekit.llm.tables import documents, stored
-from engagekit.llm.token_ids import encoder
+from engagekit.llm.token_ids import encoder, in_parts
 from engagekit.operators.ranking import running_position
 
 WINDOW = 2048
@@ -87,7 +87,7 @@ def _tokenised(definition: str, end_id: int) -> Callable[[Iterator[pa.RecordBatc
 
     def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(definition)
-        for batch in batches:
+        for batch in in_parts(batches):
             ids = list(words.texts(batch["text"].to_pylist(), end))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([len(x) // ID_BYTES for x in ids], pa.int64()), pa.array(ids, pa.binary())],

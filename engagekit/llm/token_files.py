@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.llm.tables import documents
-from engagekit.llm.token_ids import encoder
+from engagekit.llm.token_ids import encoder, in_parts
 
 #: Ids after which a block is closed; a longer document is a block of its own.
 BLOCK_IDS = 1_000_000
@@ -106,7 +106,7 @@ def _blocks(definition: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]]
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(definition)
         doc_ids, ids, size = [], [], 0
-        for batch in batches:
+        for batch in in_parts(batches):
             for doc_id, found in zip(batch["doc_id"].to_pylist(), words.texts(batch["text"].to_pylist(), end)):
                 doc_ids.append(doc_id)
                 ids.append(found)

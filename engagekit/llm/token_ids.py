@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: A single space between two other characters. The tokenizers in use never join
@@ -20,10 +21,12 @@ SEPARATOR = "\0"
 #: letters from marks, so a word's ids are those of its letters, then those of its marks.
 SIMPLE = re.compile(r"([A-Za-z]+)([!-/:-@\[-`{-~]{0,3})")
 #: Words whose ids a Python worker remembers.
-WORDS = 400_000
+WORDS = 250_000
 #: Characters of texts that are looked up together, and new words that are encoded together.
 TEXT_RUN = 1_000_000
 WORD_RUN = 100
+#: Rows of a batch that are held as Python objects at a time.
+ROWS = 1000
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
@@ -32,6 +35,13 @@ def tokenizer_definition(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, to bound the memory of a worker."""
+    for batch in batches:
+        for first in range(0, len(batch), ROWS):
+            yield batch.slice(first, ROWS)
+
+
 class Encoder:
     """Ids as little-endian unsigned 32-bit numbers; special tokens in a text are ordinary text."""
 
