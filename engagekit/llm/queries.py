@@ -20,6 +20,7 @@ from engagekit.llm.quality import quality_classifier, quality_scores, text_stati
 from engagekit.llm.tables import stored
 from engagekit.llm.token_files import read_token_files, write_token_files
 from engagekit.llm.token_ids import tokenizer_definition
+from engagekit.llm.toxicity import toxic_passages, toxicity_classifier
 from engagekit.llm.vector_dedup import near_duplicate_vectors
 from engagekit.operators.ranking import running_position
 from engagekit.session import new_run_dir
@@ -112,3 +113,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold(3) == 1
     found = identified_languages(docs, language_filters(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from labelled ones outside the held-out fold, and its toxic passages."""
+    docs, held_out = table(spark, folder, "documents"), fold(3) == 1
+    model = toxicity_classifier(docs.where(~held_out), table(spark, folder, "labels"))
+    return toxic_passages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "passages")
