@@ -21,6 +21,7 @@ from engagekit.llm.tables import stored
 from engagekit.llm.token_files import read_token_files, write_token_files
 from engagekit.llm.token_ids import tokenizer_definition
 from engagekit.llm.toxicity import toxic_passages, toxicity_classifier
+from engagekit.llm.vector_codes import codebook_digest, vector_codes
 from engagekit.llm.vector_dedup import near_duplicate_vectors
 from engagekit.operators.ranking import running_position
 from engagekit.session import new_run_dir
@@ -121,3 +122,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity_classifier(docs.where(~held_out), table(spark, folder, "labels"))
     return toxic_passages(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "passages")
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's code, its error and that of all vectors with its label."""
+    found, book = vector_codes(table(spark, folder, "embeddings"))
+    codes = stored(found, "vector-codes")
+    # Dealing the few sums anew leaves the join free to split a very common label.
+    errors = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")).hint("rebalance")
+    return codes.join(errors, codes["label"].eqNullSafe(errors["of"])).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(codebook_digest(book)).alias("codebooks_sha256"))
