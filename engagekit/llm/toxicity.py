@@ -160,7 +160,8 @@ def toxicity_classifier(docs: DataFrame, labels: DataFrame) -> Classifier | None
     None without both toxic and clean documents that have words.
     """
     known = labels.where("doc_id is not null and toxic is not null").select("doc_id", (F.col("toxic") != 0).alias("toxic"))
-    labelled = stored(docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic"), "labelled-texts")
+    # Labels grow with the documents, so they are merged at every size, never broadcast.
+    labelled = stored(docs.select("doc_id", "text").join(known.hint("merge"), "doc_id").select("text", "toxic"), "labelled-texts")
     n = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
     if len(n) < 2:
         return None
