@@ -65,7 +65,7 @@ def clean_posts(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 def clean_engagement(raw: DataFrame, weights: dict[str, int] = SCORE_WEIGHTS,
                      keep_export_time: bool = False, carry: tuple[str, ...] = (),
-                     columns: list[str] | None = None) -> DataFrame:
+                     columns: list[str] | None = None, unique: bool = True) -> DataFrame:
     """One scored row per engagement id.
 
     Requires engagement_id, post_id and engagement_type; engagement_value
@@ -77,7 +77,8 @@ def clean_engagement(raw: DataFrame, weights: dict[str, int] = SCORE_WEIGHTS,
 
     ``columns`` keeps only those clean columns (engagement_id always;
     engagement_score whenever engagement_type is kept), which makes the
-    deduplication shuffle narrower.
+    deduplication shuffle narrower. With ``unique`` off, repeated rows stay and
+    nothing is shuffled: for reports that only ask who or what is present.
     """
     keep = _subset(ENGAGEMENT_COLUMNS, columns, "engagement_id")
     extra = (["exported_at"] if keep_export_time else []) + list(carry)
@@ -85,7 +86,8 @@ def clean_engagement(raw: DataFrame, weights: dict[str, int] = SCORE_WEIGHTS,
                      REQUIRED_COLUMNS["engagement"]).select(*keep, *extra)
     if "engagement_value" in keep:
         events = events.withColumn("engagement_value", lenient_int("engagement_value"))
-    events = drop_copies(events, ["engagement_id"])
+    if unique:
+        events = drop_copies(events, ["engagement_id"])
     if "engagement_type" not in keep:
         return events
     events = events.withColumn("engagement_type", normalize_text("engagement_type"))

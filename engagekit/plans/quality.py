@@ -240,7 +240,8 @@ def data_quality_report(raw: RawExports, clean_posts: DataFrame, clean_events: D
         F.count_if(F.col("_profile").isNull()).alias("no_profile"))
     parts.append(_checks("posts", posts, ["bad_time", "no_profile"]))
 
-    post_ids = clean_posts.select("post_id", F.lit(True).alias("_post")).hint("rebalance")
+    # Two posts may share an id after its rewrite; an event on it is still one event.
+    post_ids = clean_posts.select("post_id").distinct().withColumn("_post", F.lit(True)).hint("rebalance")
     events = clean_events.join(post_ids, "post_id", "left").agg(
         bad_time("timestamp", parse_event_time),
         F.count_if(F.col("engagement_score") <= 0).alias("unscored"),

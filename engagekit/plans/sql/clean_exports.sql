@@ -89,3 +89,23 @@ post_summary AS (
     FROM clean_engagement WHERE engagement_score > 0 GROUP BY post_id) s
   ON p.post_id = s.post_id
 )
+, timed_engagement AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(timestamp,
+                     '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+                THEN try_strptime(timestamp, '%Y-%m-%d %H:%M:%S')
+              WHEN regexp_full_match(timestamp,
+                     '[0-9]{2}/[0-9]{2}/[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]')
+                THEN try_strptime(timestamp, '%d/%m/%Y %H:%M') END AS event_time
+  FROM clean_engagement_export
+),
+timed_posts AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(created_at,
+                     '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+                THEN try_strptime(created_at, '%Y-%m-%d %H:%M:%S')
+              WHEN regexp_full_match(created_at,
+                     '[0-9]{2}/[0-9]{2}/[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]')
+                THEN try_strptime(created_at, '%d/%m/%Y %H:%M') END AS created
+  FROM clean_posts
+)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from engagekit.functions.times import event_time_format, parse_event_time, parse_join_date
 from engagekit.operators.sampling import bernoulli_sample
 from engagekit.plans import activity as act
-from engagekit.plans import cleaning, creators, merge, publish, quality, summaries, timeline
+from engagekit.plans import audience, cleaning, creators, daily, merge, publish, quality, summaries, timeline
 from engagekit.plans import posts as posts_plan
 from engagekit.session import new_run_dir
 from engagekit.sources.exports import EXPORT_NAMES, RawExports, load_exports, read_stored
@@ -537,3 +537,50 @@ def stream_event_dedupe(spark: SparkSession, root: str) -> DataFrame:
     jobs.dedupe_engagement(spark, f"{work}/landing", f"{work}/unique", settings)
     return read_parquet(spark, f"{work}/unique", ENGAGEMENT_SCHEMA)
 
+
+
+# Audiences
+
+def category_audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How many users two categories share, for every pair with a common user."""
+    raw = load_exports(spark, root)
+    events = cleaning.clean_engagement(raw.engagement, columns=_TYPED_EVENTS + ["user_id"], unique=False)
+    return audience.category_audience_overlap(cleaning.clean_posts(raw.posts, columns=["category"]), events)
+
+
+def actor_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Of the users who first engaged in a week, how many are active in each later week."""
+    return audience.actor_retention_cohorts(cleaning.clean_engagement(
+        load_exports(spark, root).engagement, columns=["engagement_type", "user_id", "timestamp"], unique=False))
+
+
+def repeat_engagement_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Users who repeat the same kind of engagement on a post, and the score this adds."""
+    return audience.repeat_engagement_audit(cleaning.clean_engagement(
+        load_exports(spark, root).engagement, columns=_TYPED_EVENTS + ["user_id", "timestamp"]))
+
+
+# Reports kept current day by day
+
+def creator_report_daily_changes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The rows that each day's load inserts or updates in the creator report, stored apart for each day.
+
+    A second call with the same ``out_dir`` replaces the stored days.
+    """
+    raw, path = load_exports(spark, root), out_dir or new_run_dir(spark, "creator-changes")
+    events = daily.with_utc_export_day(cleaning.clean_engagement(raw.engagement, columns=_TYPED_EVENTS, keep_export_time=True))
+    scores = daily.daily_creator_scores(cleaning.clean_posts(raw.posts, columns=["user_id"]), events)
+    daily.store_creator_changes(daily.creator_daily_changes(scores, cleaning.clean_users(raw.users)), path)
+    return read_parquet(spark, path).select("load_day", "user_id", "username", "operation", "previous_total", "new_total")
+
+
+def summaries_from_daily_partials(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Category, creator and region summaries from partial results that are stored for each export day.
+
+    A second call with the same ``out_dir`` works only on days that are not stored yet.
+    """
+    raw, landing = load_exports(spark, root), new_run_dir(spark, "daily-batches")
+    land_export_batches(raw.engagement, landing)
+    store = out_dir or new_run_dir(spark, "daily-partials")
+    daily.store_daily_partials(spark, landing, cleaning.clean_posts(raw.posts, columns=["user_id", "category", "region"]), store)
+    return daily.summaries_from_partials(read_parquet(spark, store))

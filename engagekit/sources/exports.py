@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from engagekit.sources.files import CSV_READ_OPTIONS
 from engagekit.sources.schemas import RAW_SCHEMAS
 
 EXPORT_NAMES = ("posts", "engagement", "users")
@@ -47,7 +48,8 @@ def read_export(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
 
     Parquet exports are matched to the declared schema by column name; with
     ``validate`` the stored schema (file metadata only) is checked first.
-    CSV exports are read headered, with an empty field as NULL.
+    CSV exports have a header; an unquoted empty field is NULL, a quoted one the
+    empty text, and quoted values may hold separators, quotes and line breaks.
     """
     schema = RAW_SCHEMAS[name]
     path = export_path(root, name, fmt)
@@ -56,10 +58,9 @@ def read_export(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
             check_columns(spark.read.parquet(path).schema, schema, name)
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+        reader = spark.read.options(**CSV_READ_OPTIONS)
         if validate:
-            header = reader.option("inferSchema", False).csv(path).schema
-            check_columns(header, schema, name)
+            check_columns(reader.csv(path).schema, schema, name)
         return reader.schema(schema).option("enforceSchema", False).csv(path)
     if fmt == "json":
         return spark.read.schema(schema).json(path)

@@ -11,26 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Keep leading and trailing whitespace in values: a summary key such as a
-# category that still carries a tab must read back unchanged.
-_CSV_WRITE_OPTIONS = {
+# Every text survives a round trip: padding stays, quotes are doubled, values with
+# separators or line breaks are quoted, NULL is an unquoted and '' a quoted empty field.
+_CSV_OPTIONS = {
     "header": "true",
+    "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": '""',
-    "nullValue": "",
-}
-# On read, an unquoted empty field is NULL and a quoted "" the empty string.
-# The NULL marker is set to a NUL character: with the default marker "" a
-# quoted empty string would read back as NULL too.
-_CSV_READ_OPTIONS = {
-    "header": "true",
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "",
-    "nullValue": "\u0000",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+CSV_WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""', "nullValue": ""}
+# With the default marker "" for NULL, a quoted empty field would be read as NULL too; so
+# the marker is a text that no value has. Records may span lines, so a file is read by one
+# task: large exports should come as many files.
+CSV_READ_OPTIONS = {**_CSV_OPTIONS, "multiLine": "true", "emptyValue": "", "nullValue": "\u0000null\u0000"}
 
 
 def single_file(df: DataFrame) -> DataFrame:
@@ -45,11 +40,11 @@ def spread(df: DataFrame, n: int) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write headed CSV, replacing the folder."""
-    df.write.mode("overwrite").options(**_CSV_WRITE_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.options(**_CSV_READ_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
