@@ -8,6 +8,8 @@ differ only in padding are still distinct rows before normalisation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,8 @@ def _subset(all_columns: list[str], columns: list[str] | None, key: str) -> list
     return [c for c in all_columns if c == key or c in columns]
 
 
-def clean_posts(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def clean_posts(raw: DataFrame, columns: list[str] | None = None,
+                unique: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
     """One normalised row per raw post id, with the id in the form events use.
 
     Requires post_id, user_id and category; content_length becomes an int by
@@ -47,13 +50,14 @@ def clean_posts(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
     ``columns`` keeps only those clean columns (post_id always). Repeated
     rows are copies, so deduplicating fewer columns is just as exact and
-    shuffles less.
+    shuffles less. ``unique`` may give another way to keep one row per key, such as
+    that of a stream.
     """
     keep = _subset(POST_COLUMNS, columns, "post_id")
     posts = require(raw.select(*POST_COLUMNS), REQUIRED_COLUMNS["posts"]).select(*keep)
     if "content_length" in keep:
         posts = posts.withColumn("content_length", lenient_int("content_length"))
-    posts = drop_copies(posts, ["post_id"])
+    posts = unique(posts, "post_id") if unique else drop_copies(posts, ["post_id"])
     exprs = {
         "post_id": repair_post_id("post_id").alias("post_id"),
         "category": normalize_text("category").alias("category"),

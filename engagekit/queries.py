@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from engagekit.functions.times import event_time_format, parse_event_time, parse_join_date
 from engagekit.operators.sampling import bernoulli_sample
 from engagekit.plans import activity as act
-from engagekit.plans import audience, cleaning, creators, daily, merge, publish, quality, summaries, timeline
+from engagekit.plans import (
+    audience, cleaning, creators, daily, database_export, layout, merge, publish, quality, summaries, timeline)
 from engagekit.plans import posts as posts_plan
 from engagekit.session import new_run_dir
 from engagekit.sources.exports import EXPORT_NAMES, RawExports, load_exports, read_stored
@@ -510,6 +511,18 @@ def activity_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     return read_parquet(spark, f"{work}/activity").select(*act.ACTIVITY_COLUMNS)
 
 
+def activity_stream_late_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Streams posts and engagement at once; events wait until their post has arrived."""
+    raw, work = load_exports(spark, root), new_run_dir(spark, "stream-late-posts")
+    land_export_files(raw.engagement, f"{work}/engagement")
+    # Posts arrive by creation time, long after or before the first events on them.
+    raw.posts.repartitionByRange("created_at").write.parquet(f"{work}/posts")
+    write_parquet(cleaning.clean_users(raw.users), f"{work}/users")
+    jobs.ingest_both(spark, f"{work}/posts", f"{work}/engagement", read_parquet(spark, f"{work}/users"), f"{work}/activity",
+                     jobs.StreamSettings(checkpoint_dir=f"{work}/checkpoint", max_files_per_trigger=4))
+    return read_parquet(spark, f"{work}/activity").select(*act.ACTIVITY_COLUMNS)
+
+
 def stream_category_totals(spark: SparkSession, root: str) -> DataFrame:
     """Streams engagement and keeps running score totals per category in a table updated in
     place.
@@ -535,7 +548,7 @@ def stream_event_dedupe(spark: SparkSession, root: str) -> DataFrame:
     land_export_files(raw.engagement, f"{work}/landing")
     settings = jobs.StreamSettings(checkpoint_dir=f"{work}/checkpoint", max_files_per_trigger=4)
     jobs.dedupe_engagement(spark, f"{work}/landing", f"{work}/unique", settings)
-    return read_parquet(spark, f"{work}/unique", ENGAGEMENT_SCHEMA)
+    return read_parquet(spark, f"{work}/unique").select(*ENGAGEMENT_SCHEMA.names)
 
 
 
@@ -584,3 +597,46 @@ def summaries_from_daily_partials(spark: SparkSession, root: str, out_dir: str |
     store = out_dir or new_run_dir(spark, "daily-partials")
     daily.store_daily_partials(spark, landing, cleaning.clean_posts(raw.posts, columns=["user_id", "category", "region"]), store)
     return daily.summaries_from_partials(read_parquet(spark, store))
+
+
+# Posts over their lifetime
+
+def category_topic_switching(spark: SparkSession, root: str) -> DataFrame:
+    """How often creators change category from one post to the next, with their score per post."""
+    posts, events, _ = _posts_and_events(spark, root, ["user_id", "category", "created_at"], _TYPED_EVENTS)
+    return posts_plan.category_topic_switching(posts, events)
+
+
+def post_engagement_lifetime(spark: SparkSession, root: str) -> DataFrame:
+    """Hours until each post has half and nine tenths of its score."""
+    posts, events, _ = _posts_and_events(spark, root, ["user_id", "category", "created_at"], _TYPED_EVENTS + ["timestamp"])
+    return posts_plan.post_engagement_lifetime(posts, events)
+
+
+def weighted_post_preview(spark: SparkSession, root: str, k: int = 1000, seed: int = 42) -> DataFrame:
+    """A weighted sample of posts from which engagement totals of any group can be estimated."""
+    return posts_plan.weighted_post_preview(post_engagement_summary(spark, root), k, seed)
+
+
+# Layout of tables
+
+def activity_filter_layout(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Stores activity for filters by day, category and region, and returns the files that each value needs."""
+    path = f"{out_dir or new_run_dir(spark, 'filter-layout')}/activity"
+    layout.store_for_filters(_activity(spark, root), path)
+    return layout.files_by_filter(spark, path)
+
+
+def partition_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows in each partition of the activity table and its summaries, before they are dealt out for files."""
+    activity = _activity(spark, root)
+    return layout.partition_sizes({
+        "activity": activity, "category": summaries.category_engagement(activity),
+        "creator": summaries.creator_engagement_by_profile(activity), "region": summaries.region_engagement(activity)})
+
+
+def reporting_database_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the category, creator and region summaries as files for PostgreSQL, with the script that loads them."""
+    path, keys = out_dir or new_run_dir(spark, "database-export"), ("creator_user_id", "username")
+    write_parquet(publish.summary_sets(_activity(spark, root), keys), f"{path}/summaries")
+    return database_export.export_summaries(spark, *publish.split_summaries(read_parquet(spark, f"{path}/summaries"), keys), path)

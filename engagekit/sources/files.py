@@ -73,11 +73,24 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).json(path)
 
 
-def count_files(spark: SparkSession, path: str, suffix: str) -> int:
-    """Number of data files in an output folder (listed through Hadoop)."""
+def data_files(spark: SparkSession, path: str, suffix: str) -> list[str]:
+    """Names of the data files in an output folder (listed through Hadoop)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sum(1 for st in fs.listStatus(hpath)
-               if st.getPath().getName().endswith(suffix)
-               and not st.getPath().getName().startswith((".", "_")))
+    names = (status.getPath().getName() for status in fs.listStatus(hpath))
+    return sorted(name for name in names if name.endswith(suffix) and not name.startswith((".", "_")))
+
+
+def count_files(spark: SparkSession, path: str, suffix: str) -> int:
+    """Number of data files in an output folder."""
+    return len(data_files(spark, path, suffix))
+
+
+def write_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, replacing an earlier one."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    out = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True)
+    out.write(bytearray(text.encode()))
+    out.close()

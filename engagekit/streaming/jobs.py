@@ -7,27 +7,32 @@ it left off: files already read are not read again, the deduplication state
 remembers every engagement id already emitted, and running totals resume
 from their stored state.
 
-Deduplication keeps one state entry per engagement id. Passing
-``dedupe_watermark`` bounds that state instead: repeated rows share
-``exported_at``, so with a watermark on it a copy arriving after the
-watermark has passed is dropped as already seen; this is exact as long as
-files arrive in export order within the watermark delay.
+Deduplication within a longer stream keeps one state entry per engagement id. The
+job that only drops repeats keeps no state: it looks ids up in what it has written.
+
+Where posts arrive as a stream as well, events wait for their post in the state of a
+stream-to-stream join, which is kept on disk (see ``stored_state``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from engagekit.functions.scoring import SCORE_WEIGHTS, engagement_score
 from engagekit.functions.text import lenient_int, normalize_text
 from engagekit.functions.times import epoch_micros_of_wall_clock, hour_start, parse_event_time
 from engagekit.plans.activity import ACTIVITY_COLUMNS, attach_events
-from engagekit.plans.cleaning import ENGAGEMENT_COLUMNS
-from engagekit.sources.schemas import ENGAGEMENT_SCHEMA, REQUIRED_COLUMNS
+from engagekit.plans.cleaning import ENGAGEMENT_COLUMNS, clean_posts
+from engagekit.plans.merge import landed_days
+from engagekit.sources.landing import with_export_day
+from engagekit.sources.schemas import ENGAGEMENT_SCHEMA, POSTS_SCHEMA, REQUIRED_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -87,14 +92,70 @@ def ingest_activity(spark: SparkSession, landing_dir: str, enriched_posts: DataF
     _run(query)
 
 
-def dedupe_engagement(spark: SparkSession, landing_dir: str, sink_dir: str,
+def _append_unseen(store_dir: str):
+    """Write the rows of a batch whose engagement_id no other batch has written."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Repeats share their export time, so only the days that a batch has rows of are
+        # searched for its ids, and a batch in export order has few days.
+        spark, rows = batch.sparkSession, with_export_day(batch).distinct().persist()
+        days = [row.export_day for row in rows.select("export_day").distinct().collect()]
+        new = rows.withColumn("batch", F.lit(batch_id))
+        if landed_days(spark, store_dir):
+            seen = (spark.read.schema(_STORE_SCHEMA).parquet(store_dir)
+                    .where(F.col("export_day").isin(days) & (F.col("batch") != batch_id)).select("engagement_id"))
+            new = new.join(seen, "engagement_id", "left_anti")
+        # A batch that is tried again replaces what it wrote before.
+        (new.hint("rebalance", "export_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("export_day", "batch").parquet(store_dir))
+        rows.unpersist()
+    return write
+
+
+_STORE_SCHEMA = T.StructType([*ENGAGEMENT_SCHEMA.fields, T.StructField("export_day", T.DateType()), T.StructField("batch", T.LongType())])
+
+
+def dedupe_engagement(spark: SparkSession, landing_dir: str, store_dir: str,
                       settings: StreamSettings) -> None:
-    """Append each engagement id's first raw row to a Parquet sink."""
+    """Append each engagement id's first raw row to a Parquet table partitioned by export day.
+
+    The table itself says which ids have been seen, so no memory grows with their number.
+    Give each table a checkpoint folder of its own: batches are told apart by its numbers.
+    """
     events = read_engagement_stream(spark, landing_dir, settings.max_files_per_trigger)
-    unique = dedupe_stream(events.select(*[f.name for f in ENGAGEMENT_SCHEMA.fields]))
-    query = (unique.writeStream.format("parquet")
+    query = (events.select(*[f.name for f in ENGAGEMENT_SCHEMA.fields]).writeStream
              .option("checkpointLocation", settings.checkpoint_dir)
-             .outputMode("append").trigger(availableNow=True).start(sink_dir))
+             .foreachBatch(_append_unseen(store_dir)).trigger(availableNow=True).start())
+    _run(query)
+
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def stored_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started in the block keep their state on disk (RocksDB), not in executor memory."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
+
+def ingest_both(spark: SparkSession, posts_dir: str, events_dir: str, users: DataFrame, sink_dir: str, settings: StreamSettings) -> None:
+    """Append activity rows while posts and engagement both arrive as files, in any order.
+
+    An event waits for its post, and a post for its events, however long; so the state grows
+    with both tables. ``users`` are clean profiles that don't change during the run.
+    """
+    posts = clean_posts(spark.readStream.schema(POSTS_SCHEMA).option("maxFilesPerTrigger", settings.max_files_per_trigger).parquet(posts_dir),
+                        unique=dedupe_stream)
+    events = clean_event_stream(read_engagement_stream(spark, events_dir, settings.max_files_per_trigger)).where("engagement_score > 0")
+    rows = attach_events(posts, events).join(users, F.col("user_id") == F.col("creator_user_id"), "left")
+    with stored_state(spark):
+        query = (rows.select(*ACTIVITY_COLUMNS).writeStream.format("parquet")
+                 .option("checkpointLocation", settings.checkpoint_dir)
+                 .outputMode("append").trigger(availableNow=True).start(sink_dir))
     _run(query)
 
 

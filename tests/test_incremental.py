@@ -66,7 +66,7 @@ def test_streams_survive_restart_with_new_files(spark, small, workdir):
     assert rows(out) == rows(activity)
     expected_totals = activity.groupBy("category").sum("engagement_score")
     assert rows(read_parquet(spark, f"{workdir}/totals")) == rows(expected_totals)
-    assert rows(read_parquet(spark, f"{workdir}/unique")) == rows(raw.engagement.distinct())
+    assert rows(read_parquet(spark, f"{workdir}/unique").select(*raw.engagement.columns)) == rows(raw.engagement.distinct())
 
 
 def test_merge_upserts_by_key(spark, workdir):
