@@ -12,8 +12,12 @@ shuffle the whole event-sized result again by author.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from engagekit.functions.scoring import SCORE_WEIGHTS
+from engagekit.functions.times import hour_start, parse_event_time
 from engagekit.plans.cleaning import clean_engagement, clean_posts, clean_users, scored_only
+from engagekit.plans.posts import engagement_per_post
 from engagekit.sources.exports import RawExports
 
 ACTIVITY_COLUMNS = [
@@ -76,6 +80,38 @@ def build_activity(raw: RawExports, keep_export_time: bool = False,
     return activity_from_clean(clean_posts(raw.posts), events, clean_users(raw.users), extra)
 
 
+_TALLIES = ["likes", "comments", "shares", "events"]
+
+
+def activity_totals(raw: RawExports, posts: list[str], profile: list[str] | None = None,
+                    by_hour: bool = False) -> DataFrame:
+    """The activity table summed up per post, for reports that only need totals.
+
+    Events are reduced to one row per post, or per post and hour of their parsed time,
+    before they meet the posts: the hot post is one row for each task, and the join moves
+    no event. ``posts`` and ``profile`` name the columns of posts and profiles to carry; with
+    ``profile`` given, creator_user_id comes too. ``engagement_score`` is the sum of a row's
+    events, which are counted in likes, comments, shares and events.
+    """
+    events = clean_engagement(raw.engagement, columns=["post_id", "engagement_type"] + ["timestamp"] * by_hour)
+    by = []
+    if by_hour:
+        events, by = events.select("*", hour_start(parse_event_time("timestamp")).alias("event_time")).where("event_time is not null"), ["event_time"]
+    totals = engagement_per_post(events, *by).withColumnRenamed("total_score", "engagement_score")
+    found = clean_posts(raw.posts, columns=posts)
+    if profile is not None:
+        found = enrich_posts(found, clean_users(raw.users).select("creator_user_id", *profile))
+    return found.join(totals, "post_id")
+
+
+def tallied(activity: DataFrame) -> DataFrame:
+    """Activity rows with the counts that ``activity_totals`` has, each row being one event."""
+    if "events" in activity.columns:
+        return activity
+    kinds = [F.when(F.col("engagement_type") == kind, 1).otherwise(0) for kind in SCORE_WEIGHTS]
+    return activity.withColumns(dict(zip(_TALLIES, [*kinds, F.lit(1)])))
+
+
 def register_activity(activity: DataFrame, name: str = ACTIVITY_VIEW) -> str:
     """Expose the activity table to SQL under ``name``."""
     activity.createOrReplaceTempView(name)

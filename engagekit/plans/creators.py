@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.functions.scoring import creator_size
-from engagekit.functions.times import parse_event_time
 from engagekit.operators.ranking import rank_within_groups, running_position, top_n
+from engagekit.plans.timeline import with_event_time
 
 
 def creator_leaderboard(activity: DataFrame, n: int = 100) -> DataFrame:
@@ -48,12 +48,8 @@ def creator_engagement_share(activity: DataFrame) -> DataFrame:
 def creator_monthly_trend(activity: DataFrame) -> DataFrame:
     """Events and score per author and calendar month, with the change from
     the author's previous calendar month (0 when that month has no row)."""
-    t = parse_event_time("timestamp")
-    monthly = (activity.select("user_id", "engagement_score", F.trunc(t.cast("date"), "month")
-                               .alias("month"))
-               .where(F.col("month").isNotNull())
-               .groupBy("user_id", "month")
-               .agg(F.count(F.lit(1)).alias("events"),
+    monthly = (with_event_time(activity).groupBy("user_id", F.trunc(F.col("event_time").cast("date"), "month").alias("month"))
+               .agg(F.sum("events").cast("bigint").alias("events"),
                     F.sum("engagement_score").cast("bigint").alias("total_score")))
     w = Window.partitionBy("user_id").orderBy("month")
     prev_month = F.lag("month").over(w)

@@ -17,15 +17,15 @@ from engagekit.plans.cleaning import scored_only
 _COUNTS = ["likes", "comments", "shares", "events", "total_score"]
 
 
-def engagement_per_post(events: DataFrame) -> DataFrame:
-    """Counts by type and total score of scored clean events, per post_id."""
+def engagement_per_post(events: DataFrame, *by: str) -> DataFrame:
+    """Counts by type and total score of scored clean events, per post_id (and the columns ``by``)."""
     scored = scored_only(events)
-    agg = scored.groupBy("post_id").agg(
+    agg = scored.groupBy("post_id", *by).agg(
         F.count_if(F.col("engagement_score") == 1).alias("likes"),
         F.count_if(F.col("engagement_score") == 2).alias("comments"),
         F.count_if(F.col("engagement_score") == 3).alias("shares"))
     return agg.select(
-        "post_id", "likes", "comments", "shares",
+        "post_id", *by, "likes", "comments", "shares",
         (F.col("likes") + F.col("comments") + F.col("shares")).alias("events"),
         (F.col("likes") + 2 * F.col("comments") + 3 * F.col("shares")).alias("total_score"))
 

@@ -4,6 +4,8 @@ All of these are single-pass aggregations: partial sums are computed on
 the map side before the shuffle, so a hot key (the viral post, the top
 creator) costs one pre-aggregated row per map task, never a hot reducer.
 Exact distinct counts run as a two-level aggregation on (group, value).
+All of them but the creator tiers also take the totals per post of
+``activity_totals`` in place of the activity rows, with the same result.
 """
 
 from __future__ import annotations
@@ -14,19 +16,19 @@ from pyspark.sql import functions as F
 from engagekit.functions.scoring import creator_size
 from engagekit.functions.text import normalize_text
 from engagekit.functions.times import parse_join_date
-from engagekit.plans.activity import ACTIVITY_VIEW, activity_sql
+from engagekit.plans.activity import ACTIVITY_VIEW, activity_sql, tallied
 
 
 def _total(name: str = "total_score") -> Column:
     return F.sum("engagement_score").cast("bigint").alias(name)
 
 
-def _events() -> Column:
-    return F.count(F.lit(1)).alias("events")
+def _events(name: str = "events") -> Column:
+    return F.sum("events").cast("bigint").alias(name)
 
 
-def _count_type(kind: str, name: str) -> Column:
-    return F.count_if(F.col("engagement_type") == kind).alias(name)
+def _types() -> list[Column]:
+    return [F.sum(name).cast("bigint").alias(name) for name in ("likes", "comments", "shares")]
 
 
 def _creators() -> Column:
@@ -77,31 +79,23 @@ def creator_size_tiers(activity: DataFrame) -> DataFrame:
                            creator_size("followers_count").alias("creator_size"))
 
 
-def creator_report(activity: DataFrame) -> DataFrame:
-    """The three-column creator report meant for a reporting database."""
-    return creator_engagement_by_profile(activity).select(
-        "creator_user_id", "username", "creator_total_engagement")
-
-
 def category_type_counts(activity: DataFrame) -> DataFrame:
     """Likes, comments, shares and all events per category."""
-    return activity.groupBy("category").agg(
-        _count_type("LIKE", "likes"), _count_type("COMMENT", "comments"),
-        _count_type("SHARE", "shares"), F.count(F.lit(1)).alias("total_events"))
+    return tallied(activity).groupBy("category").agg(
+        *_types(), _events("total_events"))
 
 
 def engagement_type_mix_by_post_type(activity: DataFrame) -> DataFrame:
     """Mix of engagement types per post type (NULL type is a group)."""
-    agg = activity.groupBy("post_type").agg(
-        _count_type("LIKE", "likes"), _count_type("COMMENT", "comments"),
-        _count_type("SHARE", "shares"), _events(), _total())
+    agg = tallied(activity).groupBy("post_type").agg(
+        *_types(), _events(), _total())
     return agg.select("post_type", "likes", "comments", "shares", "events",
                       (F.col("likes") / F.col("events")).cast("double").alias("like_ratio"),
                       "total_score")
 
 
 def _breakdown(activity: DataFrame, key: Column, name: str) -> DataFrame:
-    return (activity.select(key.alias(name), "engagement_score", "creator_user_id")
+    return (tallied(activity).select(key.alias(name), "engagement_score", "creator_user_id", "events")
             .groupBy(name).agg(_events(), _total(), _creators()))
 
 
@@ -132,7 +126,7 @@ def join_cohort_engagement(activity: DataFrame) -> DataFrame:
 
 def region_category_matrix(activity: DataFrame) -> DataFrame:
     """Events and score per (region, category) pair present."""
-    return activity.groupBy("region", "category").agg(_events(), _total())
+    return tallied(activity).groupBy("region", "category").agg(_events(), _total())
 
 
 def engagement_rollup(activity: DataFrame) -> DataFrame:
@@ -141,7 +135,7 @@ def engagement_rollup(activity: DataFrame) -> DataFrame:
     One aggregation over the grouping sets of ``cube``; ``grouping_id``
     tells a subtotal's NULL apart from a NULL region group.
     """
-    cubed = activity.cube("category", "region").agg(
+    cubed = tallied(activity).cube("category", "region").agg(
         F.grouping_id().alias("_gid"), _events(), _total())
     level = (F.when(F.col("_gid") == 0, "category_region").when(F.col("_gid") == 1, "category")
              .when(F.col("_gid") == 2, "region").otherwise("all"))
@@ -155,7 +149,7 @@ def approx_distinct_actors_by_category(activity_with_actor: DataFrame,
     HyperLogLog++ sketches are merged on the map side, so the estimate costs
     a fixed amount of memory per category, whatever the number of actors.
     """
-    return activity_with_actor.groupBy("category").agg(
+    return tallied(activity_with_actor).groupBy("category").agg(
         _events(), F.approx_count_distinct("actor_id", rsd).cast("double").alias("approx_actors"))
 
 
@@ -168,13 +162,13 @@ def approx_distinct_engaged_posts_by_region(activity: DataFrame, rsd: float = 0.
 def creator_engagement_by_post_type(activity: DataFrame) -> DataFrame:
     """Events and score per post author and post format, to see which
     formats work for which creators (NULL post type is its own group)."""
-    return activity.groupBy("user_id", "post_type").agg(_events(), _total())
+    return tallied(activity).groupBy("user_id", "post_type").agg(_events(), _total())
 
 
 def category_engagement_by_account_type(activity: DataFrame) -> DataFrame:
     """Events, score and distinct creators per (category, normalised account
     type), to see which kinds of accounts drive each topic; rows without a
     profile form the NULL account type."""
-    keyed = activity.select("category", normalize_text("account_type").alias("account_type"),
-                            "engagement_score", "creator_user_id")
+    keyed = tallied(activity).select("category", normalize_text("account_type").alias("account_type"),
+                            "engagement_score", "creator_user_id", "events")
     return keyed.groupBy("category", "account_type").agg(_events(), _total(), _creators())

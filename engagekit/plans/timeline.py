@@ -8,30 +8,32 @@ time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.functions.times import epoch_micros_of_wall_clock, parse_event_time, week_start
 from engagekit.operators.ranking import top_n
+from engagekit.plans.activity import tallied
 from engagekit.plans.cleaning import scored_only
 
 
-def _timed(activity: DataFrame) -> DataFrame:
-    return (activity.withColumn("event_time", parse_event_time("timestamp"))
+def with_event_time(activity: DataFrame) -> DataFrame:
+    """Activity rows whose time parses, or totals per post and hour as they are."""
+    if "event_time" in activity.columns:
+        return activity
+    return (tallied(activity).withColumn("event_time", parse_event_time("timestamp"))
             .where(F.col("event_time").isNotNull()))
 
 
-def _type_counts():
-    return [F.count_if(F.col("engagement_type") == "LIKE").alias("likes"),
-            F.count_if(F.col("engagement_type") == "COMMENT").alias("comments"),
-            F.count_if(F.col("engagement_type") == "SHARE").alias("shares")]
+def _counts(*names: str) -> list[Column]:
+    return [F.sum(name).cast("bigint").alias(name) for name in names]
 
 
 def daily_category_engagement(activity: DataFrame) -> DataFrame:
     """Events, type counts and score per (event day, category)."""
-    daily = _timed(activity).withColumn("event_day", F.col("event_time").cast("date"))
+    daily = with_event_time(activity).withColumn("event_day", F.col("event_time").cast("date"))
     agg = daily.groupBy("event_day", "category").agg(
-        F.count(F.lit(1)).alias("events"), *_type_counts(),
+        *_counts("events", "likes", "comments", "shares"),
         F.sum("engagement_score").cast("bigint").alias("total_score"))
     return agg.select("event_day", "category", "events", "likes", "comments", "shares",
                       "total_score")
@@ -39,21 +41,21 @@ def daily_category_engagement(activity: DataFrame) -> DataFrame:
 
 def weekly_region_activity(activity: DataFrame) -> DataFrame:
     """Events, score and distinct engaged posts per (Monday-started week, region)."""
-    weekly = _timed(activity).withColumn(
+    weekly = with_event_time(activity).withColumn(
         "week_start", week_start(F.col("event_time").cast("date")))
     return weekly.groupBy("week_start", "region").agg(
-        F.count(F.lit(1)).alias("events"),
+        *_counts("events"),
         F.sum("engagement_score").cast("bigint").alias("total_score"),
         F.count_distinct("post_id").alias("active_posts"))
 
 
 def hourly_activity_profile(activity: DataFrame) -> DataFrame:
     """Events and score by weekday (1 = Monday) and hour of day."""
-    timed = _timed(activity).select(
+    timed = with_event_time(activity).select(
         (F.weekday(F.col("event_time").cast("date")) + 1).cast("int").alias("day_of_week"),
-        F.hour("event_time").cast("int").alias("hour_of_day"), "engagement_score")
+        F.hour("event_time").cast("int").alias("hour_of_day"), "engagement_score", "events")
     return timed.groupBy("day_of_week", "hour_of_day").agg(
-        F.count(F.lit(1)).alias("events"),
+        *_counts("events"),
         F.sum("engagement_score").cast("bigint").alias("total_score"))
 
 
@@ -68,7 +70,7 @@ def rolling_7day_category_engagement(activity: DataFrame, days: int = 7) -> Data
     computed once and no join is needed. The rolling window runs on the
     category partitioning that the grouping already produced.
     """
-    daily = (_timed(activity).withColumn("event_day", F.col("event_time").cast("date"))
+    daily = (with_event_time(activity).withColumn("event_day", F.col("event_time").cast("date"))
              .groupBy("category", "event_day")
              .agg(F.sum("engagement_score").cast("bigint").alias("daily_score")))
     per_category = daily.groupBy("category").agg(
@@ -171,9 +173,7 @@ def creator_retention_by_month(activity: DataFrame) -> DataFrame:
     is an equi-join of those pairs with the same pairs shifted back a month,
     so no author's history is gathered in one place.
     """
-    months = (activity.select("user_id", F.trunc(parse_event_time("timestamp").cast("date"),
-                                                 "month").alias("month"))
-              .where(F.col("month").isNotNull()).distinct())
+    months = with_event_time(activity).select("user_id", F.trunc(F.col("event_time").cast("date"), "month").alias("month")).distinct()
     following = months.select("user_id", F.add_months("month", -1).alias("month"),
                               F.lit(True).alias("_next"))
     joined = months.join(following, ["user_id", "month"], "left")

@@ -28,6 +28,10 @@ def _activity(spark: SparkSession, root: str, **kw) -> DataFrame:
     return act.build_activity(load_exports(spark, root), **kw)
 
 
+def _totals(spark: SparkSession, root: str, posts: list[str], profile: list[str] | None = None, **kw) -> DataFrame:
+    return act.activity_totals(load_exports(spark, root), posts, profile, **kw)
+
+
 # Cleaning and the activity table
 
 def clean_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -62,29 +66,29 @@ def activity_table(spark: SparkSession, root: str) -> DataFrame:
 
 def category_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Total engagement score per content category."""
-    return summaries.category_engagement(_activity(spark, root))
+    return summaries.category_engagement(_totals(spark, root, ["category"]))
 
 
 def creator_engagement_by_author(spark: SparkSession, root: str) -> DataFrame:
     """Total engagement per post author; authors without a profile keep their own row."""
-    return summaries.creator_engagement_by_author(_activity(spark, root))
+    return summaries.creator_engagement_by_author(_totals(spark, root, ["user_id"], ["username"]))
 
 
 def creator_engagement_by_profile(spark: SparkSession, root: str) -> DataFrame:
     """Total engagement per matched profile; authors without one pool into a single NULL row."""
-    return summaries.creator_engagement_by_profile(_activity(spark, root))
+    return summaries.creator_engagement_by_profile(_totals(spark, root, ["user_id"], ["username"]))
 
 
 def region_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Total engagement score per post region; unknown regions form one NULL group."""
-    return summaries.region_engagement(_activity(spark, root))
+    return summaries.region_engagement(_totals(spark, root, ["region"]))
 
 
 def top_categories(spark: SparkSession, root: str) -> DataFrame:
     """Categories ranked by total engagement, with the number of posts that drew scored
     engagement.
     """
-    return summaries.top_categories(spark, _activity(spark, root))
+    return summaries.top_categories(spark, _totals(spark, root, ["category"]))
 
 
 def creator_size_tiers(spark: SparkSession, root: str) -> DataFrame:
@@ -94,52 +98,52 @@ def creator_size_tiers(spark: SparkSession, root: str) -> DataFrame:
 
 def category_type_counts(spark: SparkSession, root: str) -> DataFrame:
     """Likes, comments, shares and all events per category."""
-    return summaries.category_type_counts(_activity(spark, root))
+    return summaries.category_type_counts(_totals(spark, root, ["category"]))
 
 
 def engagement_type_mix_by_post_type(spark: SparkSession, root: str) -> DataFrame:
     """Mix of likes, comments and shares per post format, with the like ratio."""
-    return summaries.engagement_type_mix_by_post_type(_activity(spark, root))
+    return summaries.engagement_type_mix_by_post_type(_totals(spark, root, ["post_type"]))
 
 
 def follower_tier_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Events, score and distinct creators per creator size tier."""
-    return summaries.follower_tier_engagement(_activity(spark, root))
+    return summaries.follower_tier_engagement(_totals(spark, root, ["user_id"], ["followers_count"]))
 
 
 def account_type_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Events, score and distinct creators per normalised account type."""
-    return summaries.account_type_engagement(_activity(spark, root))
+    return summaries.account_type_engagement(_totals(spark, root, ["user_id"], ["account_type"]))
 
 
 def country_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Events, score and distinct creators per normalised creator country."""
-    return summaries.country_engagement(_activity(spark, root))
+    return summaries.country_engagement(_totals(spark, root, ["user_id"], ["country"]))
 
 
 def join_cohort_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Creators, events and score by the year creators joined."""
-    return summaries.join_cohort_engagement(_activity(spark, root))
+    return summaries.join_cohort_engagement(_totals(spark, root, ["user_id"], ["join_date"]))
 
 
 def region_category_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Events and score per (region, category) pair."""
-    return summaries.region_category_matrix(_activity(spark, root))
+    return summaries.region_category_matrix(_totals(spark, root, ["region", "category"]))
 
 
 def engagement_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Totals per (category, region), per category, per region and overall, in one table."""
-    return summaries.engagement_rollup(_activity(spark, root))
+    return summaries.engagement_rollup(_totals(spark, root, ["region", "category"]))
 
 
 def creator_engagement_by_post_type(spark: SparkSession, root: str) -> DataFrame:
     """Events and score per post author and post format."""
-    return summaries.creator_engagement_by_post_type(_activity(spark, root))
+    return summaries.creator_engagement_by_post_type(_totals(spark, root, ["user_id", "post_type"]))
 
 
 def category_engagement_by_account_type(spark: SparkSession, root: str) -> DataFrame:
     """Events, score and creators per category and normalised account type."""
-    return summaries.category_engagement_by_account_type(_activity(spark, root))
+    return summaries.category_engagement_by_account_type(_totals(spark, root, ["user_id", "category"], ["account_type"]))
 
 
 def late_engagement_by_category(spark: SparkSession, root: str) -> DataFrame:
@@ -156,7 +160,7 @@ def approx_distinct_actors_by_category(spark: SparkSession, root: str) -> DataFr
 
 def approx_distinct_engaged_posts_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Exact score and an estimate of distinct engaged posts per region."""
-    return summaries.approx_distinct_engaged_posts_by_region(_activity(spark, root))
+    return summaries.approx_distinct_engaged_posts_by_region(_totals(spark, root, ["region"]))
 
 
 # Per-post reports
@@ -233,44 +237,44 @@ def time_to_first_engagement(spark: SparkSession, root: str) -> DataFrame:
 
 def creator_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """The 100 authors with the most engagement, with username, follower count and size tier."""
-    return creators.creator_leaderboard(_activity(spark, root))
+    return creators.creator_leaderboard(_totals(spark, root, ["user_id"], ["username", "followers_count"]))
 
 
 def creator_rank_in_region(spark: SparkSession, root: str) -> DataFrame:
     """Authors ranked by engagement within each region; ties share a rank."""
-    return creators.creator_rank_in_region(_activity(spark, root))
+    return creators.creator_rank_in_region(_totals(spark, root, ["user_id", "region"]))
 
 
 def creator_engagement_share(spark: SparkSession, root: str) -> DataFrame:
     """Each author's share of all engagement and the running share in rank order."""
-    return creators.creator_engagement_share(_activity(spark, root))
+    return creators.creator_engagement_share(_totals(spark, root, ["user_id"]))
 
 
 def creator_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     """Monthly events and score per author, with the change from the previous calendar month."""
-    return creators.creator_monthly_trend(_activity(spark, root))
+    return creators.creator_monthly_trend(_totals(spark, root, ["user_id"], by_hour=True))
 
 
 # Time series and actors
 
 def daily_category_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Events, type counts and score per event day and category."""
-    return timeline.daily_category_engagement(_activity(spark, root))
+    return timeline.daily_category_engagement(_totals(spark, root, ["category"], by_hour=True))
 
 
 def weekly_region_activity(spark: SparkSession, root: str) -> DataFrame:
     """Events, score and distinct engaged posts per Monday-started week and region."""
-    return timeline.weekly_region_activity(_activity(spark, root))
+    return timeline.weekly_region_activity(_totals(spark, root, ["region"], by_hour=True))
 
 
 def hourly_activity_profile(spark: SparkSession, root: str) -> DataFrame:
     """Events and score by weekday and hour of day."""
-    return timeline.hourly_activity_profile(_activity(spark, root))
+    return timeline.hourly_activity_profile(_totals(spark, root, [], by_hour=True))
 
 
 def rolling_7day_category_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Daily and trailing seven-day score per category, every calendar day of its span."""
-    return timeline.rolling_7day_category_engagement(_activity(spark, root))
+    return timeline.rolling_7day_category_engagement(_totals(spark, root, ["category"], by_hour=True))
 
 
 def post_created_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -281,7 +285,7 @@ def post_created_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def creator_retention_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Authors active per month and how many are active again the next month."""
-    return timeline.creator_retention_by_month(_activity(spark, root))
+    return timeline.creator_retention_by_month(_totals(spark, root, ["user_id"], by_hour=True))
 
 
 def actor_activity_top(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Plan shape: native expressions only, pushed-down scans, bounded rankings."""
 
+import re
+
 import pytest
 
 from engagekit import queries
@@ -16,7 +18,9 @@ WRITING_JOBS = {"engagement_reporting_run", "optimized_publish_run", "json_summa
                 "incremental_activity_merge", "profile_dimension_upsert",
                 "activity_stream_ingest", "stream_category_totals",
                 "stream_hourly_windows_with_lateness", "stream_event_dedupe",
-                "quarantine_invalid_rows"}
+                "quarantine_invalid_rows", "inspect_raw_exports", "creator_report_daily_changes",
+                "summaries_from_daily_partials", "activity_filter_layout",
+                "reporting_database_export", "activity_stream_late_posts"}
 READ_ONLY_JOBS = sorted(n for n, f in vars(queries).items()
                         if callable(f) and not n.startswith("_") and n not in WRITING_JOBS
                         and getattr(f, "__module__", "") == queries.__name__)
@@ -30,13 +34,21 @@ def test_no_python_or_cartesian_products(spark, small, name):
         assert bad not in text, f"{name} plan contains {bad}"
 
 
-def test_scans_read_only_needed_columns(spark, small):
-    df = queries.category_engagement(spark, small)
-    text = df._jdf.queryExecution().executedPlan().toString()
-    # Titles are never needed for a category summary.
-    assert "title" not in text.split("ReadSchema")[1] if "ReadSchema" in text else True
-    full = df._jdf.queryExecution().toString()
-    assert "title" not in full.split("== Physical Plan ==")[1]
+@pytest.mark.parametrize("name, unused", [
+    ("category_engagement", ["user_id", "region", "content_length", "timestamp", "username"]),
+    ("creator_engagement_by_author", ["category", "region", "content_length", "timestamp", "title"]),
+    ("daily_category_engagement", ["user_id", "region", "content_length", "username", "title"])])
+def test_sums_shuffle_only_the_columns_they_use(spark, small, name, unused):
+    """Events are summed up per post first; only what the report needs is read and moved."""
+    plan = getattr(queries, name)(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    join = next(i for i, line in enumerate(plan.splitlines()) if "Join Inner" in line)
+    top = plan.splitlines()[join + 1:]
+    assert any("Aggregate [post_id" in line for line in top)
+    sides = [line for line in top if "Project [" in line or "Aggregate [" in line]
+    # Profiles are compared in all columns to pick one row each; posts and events are not.
+    moved = " ".join(line for line in sides if "creator_user_id" not in line and "Repartition" not in line)
+    outputs = re.findall(r"(?:Project|Aggregate) \[([^\]]*)\]", moved)
+    assert not [c for c in unused if any(re.search(rf"\b{c}#\d+(,|$)", o) for o in outputs)]
 
 
 def test_top_per_group_limits_before_the_shuffle(spark, small):
