@@ -67,6 +67,9 @@ def value_profile(name: str, df: DataFrame) -> DataFrame:
         F.struct(F.lit(f.name).alias("column_name"), _as_text(f).alias("value"))
         for f in fields])).alias("_cv")).select("_cv.column_name", "_cv.value")
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    # Columns of an empty table are listed as well.
+    names = F.explode(F.array(*[F.lit(f.name) for f in fields])).alias("column_name")
+    per_value = per_value.union(df.sparkSession.range(1).select(names, F.lit(None).cast("string"), F.lit(0).cast("long")))
     text_col = F.col("column_name").isin([n for n, t in is_text.items() if t])
     length = F.when(text_col, F.length("value"))
     summary = per_value.groupBy("column_name").agg(

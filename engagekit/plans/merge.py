@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from engagekit.plans.activity import ACTIVITY_COLUMNS, attach_events, enrich_posts
 from engagekit.plans.cleaning import USER_COLUMNS, clean_engagement, scored_only
-from engagekit.sources.files import read_parquet
+from engagekit.sources.files import exists, read_parquet
 from engagekit.sources.landing import read_landed
 
 LOG_SCHEMA = T.StructType([T.StructField("export_day", T.DateType())])
@@ -36,12 +36,6 @@ LOG_SCHEMA = T.StructType([T.StructField("export_day", T.DateType())])
 MERGE_KEY = ["engagement_id", "post_id"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _subdirs(spark: SparkSession, path: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -58,7 +52,7 @@ def landed_days(spark: SparkSession, landing_dir: str, column: str = "export_day
 
 
 def merged_days(spark: SparkSession, log_dir: str) -> list[str]:
-    if not _exists(spark, log_dir):
+    if not exists(spark, log_dir):
         return []
     rows = read_parquet(spark, log_dir, LOG_SCHEMA).distinct().collect()
     return sorted(str(r.export_day) for r in rows)
@@ -71,18 +65,22 @@ def save_enriched_posts(posts: DataFrame, users: DataFrame, path: str) -> DataFr
 
 
 def merge_engagement_batches(spark: SparkSession, landing_dir: str, enriched_posts: DataFrame,
-                             target_dir: str, log_dir: str, days: list[str] | None = None) -> list[str]:
+                             target_dir: str, log_dir: str, days: list[str] | None = None, span: int = 60) -> list[str]:
     """Merge pending daily batches into the activity target; return the days merged.
 
-    Pending days are the landed days not yet in the log (or ``days`` when
-    given, merged again even if logged). All chosen days are merged in one job: each is its
-    own partition, so merging them together equals merging them one by one.
-    Only the chosen days' landed folders are read (partition pruning).
+    Pending days are the landed days not yet in the log (or ``days`` when given, merged
+    again even if logged). They are merged in order, ``span`` days in one job: each is its
+    own partition, so that equals merging them one by one. Each span is logged when it is
+    merged, so a stopped run goes on from there. Only landed folders of a span are read.
     """
     todo = sorted(days) if days is not None else [
         d for d in landed_days(spark, landing_dir) if d not in set(merged_days(spark, log_dir))]
-    if not todo:
-        return []
+    for first in range(0, len(todo), span):
+        _merge_days(spark, landing_dir, enriched_posts, target_dir, log_dir, todo[first:first + span])
+    return todo
+
+
+def _merge_days(spark: SparkSession, landing_dir: str, enriched_posts: DataFrame, target_dir: str, log_dir: str, todo: list[str]) -> None:
     chosen = [dt.date.fromisoformat(d) for d in todo]
     batch = read_landed(spark, landing_dir).where(F.col("export_day").isin(chosen))
     events = scored_only(clean_engagement(batch, carry=("export_day",)))
@@ -102,7 +100,6 @@ def merge_engagement_batches(spark: SparkSession, landing_dir: str, enriched_pos
      .partitionBy("export_day").parquet(target_dir))
     (spark.createDataFrame([(d,) for d in todo], "export_day string")
      .select(F.col("export_day").cast("date")).write.mode("append").parquet(log_dir))
-    return todo
 
 
 def read_activity_target(spark: SparkSession, target_dir: str) -> DataFrame:
@@ -117,7 +114,7 @@ _VERSION = "version="
 
 def latest_version(spark: SparkSession, dim_dir: str) -> int | None:
     versions = [int(d[len(_VERSION):]) for d in _subdirs(spark, dim_dir)
-                if d.startswith(_VERSION) and _exists(spark, f"{dim_dir}/{d}/_SUCCESS")]
+                if d.startswith(_VERSION) and exists(spark, f"{dim_dir}/{d}/_SUCCESS")]
     return max(versions) if versions else None
 
 

@@ -199,16 +199,16 @@ def activity_day_partitioned_write(spark: SparkSession, raw: RawExports, out_dir
     return read_parquet(spark, path, schema).select(*ACTIVITY_COLUMNS, "event_date")
 
 
-def land_raw_exports(spark: SparkSession, root: str, out_dir: str, fmt: str = "parquet"
+def land_raw_exports(spark: SparkSession, root: str, out_dir: str, fmt: str | None = None
                      ) -> DataFrame:
     """Validate and land the three exports unchanged as raw Parquet tables.
 
     Each export is read with its declared schema after checking that no
-    declared column is missing; it is written, repeats and dirt included,
+    declared column is missing; it is written, repeats, dirt and further columns included,
     to ``out_dir/<name>`` (replacing an earlier landing). Returns the rows
     landed per table, counted from the written tables.
     """
-    frames = {name: read_export(spark, root, name, fmt, validate=True) for name in EXPORT_NAMES}
+    frames = {name: read_export(spark, root, name, fmt, validate=True, extra=True) for name in EXPORT_NAMES}
     counts = []
     for name, df in frames.items():
         write_parquet(df, f"{out_dir}/{name}")
@@ -219,9 +219,3 @@ def land_raw_exports(spark: SparkSession, root: str, out_dir: str, fmt: str = "p
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
-
-
-def load_landed(spark: SparkSession, out_dir: str) -> RawExports:
-    """The raw tables written by ``land_raw_exports``."""
-    return RawExports(*(read_parquet(spark, f"{out_dir}/{n}", RAW_SCHEMAS[n])
-                        for n in EXPORT_NAMES))

@@ -133,10 +133,13 @@ def engagement_rollup(activity: DataFrame) -> DataFrame:
     """Totals per (category, region), per category, per region and overall.
 
     One aggregation over the grouping sets of ``cube``; ``grouping_id``
-    tells a subtotal's NULL apart from a NULL region group.
+    tells a subtotal's NULL apart from a NULL region group. The overall row is
+    there for an empty table too.
     """
-    cubed = tallied(activity).cube("category", "region").agg(
-        F.grouping_id().alias("_gid"), _events(), _total())
+    groups = tallied(activity).groupBy("category", "region").agg(_events(), _total("engagement_score"))
+    nothing = activity.sparkSession.range(1).selectExpr("cast(null as string)", "cast(null as string)", "0L", "0L")
+    cubed = groups.union(nothing).cube("category", "region").agg(
+        F.grouping_id().alias("_gid"), _events(), _total()).where("events > 0 or _gid = 3")
     level = (F.when(F.col("_gid") == 0, "category_region").when(F.col("_gid") == 1, "category")
              .when(F.col("_gid") == 2, "region").otherwise("all"))
     return cubed.select(level.alias("level"), "category", "region", "events", "total_score")

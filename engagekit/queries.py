@@ -1,9 +1,10 @@
 """One job per report, each a function of a session and an export folder.
 
-``root`` is a folder holding ``posts.parquet``, ``engagement.parquet`` and
-``users.parquet``. Every job reads the whole exports and returns a lazy
-DataFrame; jobs that publish files write below a fresh run folder in the
-shared folder named by ``spark.checkpoint.dir``.
+``root`` is a folder holding ``posts``, ``engagement`` and ``users`` as ``.parquet``,
+``.csv`` or ``.json``. Every job reads the whole exports and returns a lazy DataFrame. Jobs
+that publish files write to ``out_dir``, replacing or bringing up to date what an earlier
+call wrote there; without it, they write below a fresh run folder in the shared folder
+named by ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -332,14 +333,14 @@ def sampled_activity(spark: SparkSession, root: str) -> DataFrame:
 
 # Inspection and data quality
 
-def inspect_raw_exports(spark: SparkSession, root: str) -> DataFrame:
+def inspect_raw_exports(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Each raw column's position, stored type, table row count and NULL count.
 
     The columns are those the files have, declared or not. The posts in category
     Technology and the length of each post's category are written to a run folder.
     """
     found = quality.inspect_raw_exports(RawExports(*(read_stored(spark, root, n) for n in EXPORT_NAMES)))
-    declared, path = load_exports(spark, root, validate=True).posts, new_run_dir(spark, "inspection")
+    declared, path = load_exports(spark, root, validate=True).posts, out_dir or new_run_dir(spark, "inspection")
     write_parquet(quality.posts_in_category(declared), f"{path}/technology_posts")
     write_parquet(quality.category_name_length(declared), f"{path}/category_name_length")
     return found.columns
@@ -412,14 +413,14 @@ def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.data_quality_report(raw, posts, events, cleaning.clean_users(raw.users))
 
 
-def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_invalid_rows(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Raw rows cleaning rejects, counted per key and reason, written as their own table.
 
     The activity table of the valid rows is written beside it.
     """
     raw = load_exports(spark, root)
     rejects = quality.quarantine(raw, cleaning.clean_posts(raw.posts, columns=[]))
-    path = new_run_dir(spark, "quarantine")
+    path = out_dir or new_run_dir(spark, "quarantine")
     write_parquet(rejects, f"{path}/quarantine")
     write_parquet(_activity(spark, root), f"{path}/activity")
     return read_parquet(spark, f"{path}/quarantine")
@@ -434,62 +435,63 @@ def activity_key_skew(spark: SparkSession, root: str) -> DataFrame:
 
 # Publishing runs
 
-def engagement_reporting_run(spark: SparkSession, root: str) -> DataFrame:
+def engagement_reporting_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Full reporting run: writes the category, creator-by-author and region summaries as CSV
     and returns them as one long table.
     """
     run = publish.engagement_reporting_run(spark, load_exports(spark, root),
-                                           new_run_dir(spark, "reporting"))
+                                           out_dir or new_run_dir(spark, "reporting"))
     return run.summaries
 
 
-def optimized_publish_run(spark: SparkSession, root: str) -> DataFrame:
+def optimized_publish_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Builds activity once, publishes three summaries as CSV and Parquet, checks a read-back
     and returns the creator report.
     """
-    out = publish.publish_outputs(spark, load_exports(spark, root), new_run_dir(spark, "publish"))
+    out = publish.publish_outputs(spark, load_exports(spark, root), out_dir or new_run_dir(spark, "publish"))
     return out.creator_report
 
 
-def json_summary_export(spark: SparkSession, root: str) -> DataFrame:
+def json_summary_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Publishes the three summaries as JSON lines and returns the category summary read back."""
     return publish.json_summary_export(spark, load_exports(spark, root),
-                                       new_run_dir(spark, "json-export"))
+                                       out_dir or new_run_dir(spark, "json-export"))
 
 
-def activity_day_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
+def activity_day_partitioned_write(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Writes activity partitioned by event day and returns it read back, with event_date."""
     return publish.activity_day_partitioned_write(spark, load_exports(spark, root),
-                                                  new_run_dir(spark, "activity-by-day"))
+                                                  out_dir or new_run_dir(spark, "activity-by-day"))
 
 
-def land_raw_exports(spark: SparkSession, root: str) -> DataFrame:
+def land_raw_exports(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Validates and lands the three exports unchanged as raw tables; returns rows landed per
     table.
     """
-    return publish.land_raw_exports(spark, root, new_run_dir(spark, "landing"))
+    return publish.land_raw_exports(spark, root, out_dir or new_run_dir(spark, "landing"))
 
 
 # Incremental merges
 
-def incremental_activity_merge(spark: SparkSession, root: str) -> DataFrame:
+def incremental_activity_merge(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Merges engagement day by day into a persistent activity table by upsert and returns the
-    result.
+    result. A second call with the same ``out_dir`` merges only days that are not merged yet.
     """
     raw = load_exports(spark, root)
     work = new_run_dir(spark, "incremental-merge")
+    target = out_dir or work
     land_export_batches(raw.engagement, f"{work}/landing")
     enriched = merge.save_enriched_posts(cleaning.clean_posts(raw.posts),
                                          cleaning.clean_users(raw.users), f"{work}/enriched_posts")
-    merge.merge_engagement_batches(spark, f"{work}/landing", enriched, f"{work}/activity",
-                                   f"{work}/merge_log")
-    return merge.read_activity_target(spark, f"{work}/activity")
+    merge.merge_engagement_batches(spark, f"{work}/landing", enriched, f"{target}/activity",
+                                   f"{target}/merge_log")
+    return merge.read_activity_target(spark, f"{target}/activity")
 
 
-def profile_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
+def profile_dimension_upsert(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Upserts cleaned profiles into a persistent dimension keyed by creator id and returns it."""
     users = cleaning.clean_users(load_exports(spark, root).users)
-    return merge.upsert_profiles(spark, users, f"{new_run_dir(spark, 'profiles')}/dimension")
+    return merge.upsert_profiles(spark, users, f"{out_dir or new_run_dir(spark, 'profiles')}/dimension")
 
 
 # Streaming

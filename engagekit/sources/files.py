@@ -73,6 +73,11 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).json(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def data_files(spark: SparkSession, path: str, suffix: str) -> list[str]:
     """Names of the data files in an output folder (listed through Hadoop)."""
     jvm = spark.sparkContext._jvm
