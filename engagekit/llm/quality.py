@@ -127,6 +127,10 @@ def quality_classifier(described: DataFrame, positives: DataFrame) -> Classifier
     None without any positives.
     """
     def chosen(rows: DataFrame) -> np.ndarray:
+        # Few more than needed pass the filter, however many rows and tasks there are.
+        share = 1.1 * FITTED / max(rows.count(), 1)
+        if share < 1:
+            rows = rows.where(F.xxhash64("doc_id") < int(share * 2**64) - 2**63)
         rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FITTED)
         return np.array([row["statistics"] for row in rows.select("statistics").collect()])
 
