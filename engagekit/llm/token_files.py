@@ -3,7 +3,7 @@
 A file is Parquet; each row is a block of whole documents in ascending doc_id
 order. A block's ids are compressed by replacing frequent pairs: in each round
 the pairs that occur often enough become new symbols, whose two parts may be
-symbols of earlier rounds. The block stores the remaining sequence, the two parts
+symbols of earlier rounds, until no pair is frequent. The block stores the remaining sequence, the two parts
 of each new symbol and the number of ids it stands for, so any range of ids can
 be decoded without the rest of the block.
 """
@@ -21,8 +21,7 @@ from engagekit.llm.tables import documents
 from engagekit.llm.token_ids import encoder, in_parts
 
 #: Ids after which a block is closed; a longer document is a block of its own.
-BLOCK_IDS = 1_000_000
-ROUNDS = 4
+BLOCK_IDS = 250_000
 #: Times that a pair must occur in a block to become a symbol.
 FREQUENT = 16
 SLOT_BITS = 16
@@ -35,29 +34,29 @@ BLOCK = ("doc_ids array<long>, doc_tokens array<long>, first_symbol int, sequenc
 def frequent_pairs(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places where a frequent pair is to be replaced, the number of its pair, and the pairs.
 
-    Pairs are counted in hashed slots, of whose pairs one is considered in a
-    round; so the counts take little memory, whatever the number of pairs.
+    Pairs are first counted in hashed slots; only those in slots that are frequent as a
+    whole are counted by themselves, which takes little memory.
     """
     pairs = sequence[:-1] << 32 | sequence[1:]
     slots = ((pairs * SPREAD).view(np.uint64) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
-    named = np.zeros(1 << SLOT_BITS, np.int64)
-    named[slots] = pairs
-    own = named[slots] == pairs
-    often = np.bincount(slots[own], minlength=1 << SLOT_BITS) >= FREQUENT
-    at = np.flatnonzero(own & often[slots])
+    at = np.flatnonzero((np.bincount(slots, minlength=1 << SLOT_BITS) >= FREQUENT)[slots])
+    found, number, times = np.unique(pairs[at], return_inverse=True, return_counts=True)
+    often = times[number] >= FREQUENT
+    at, number = at[often], number[often]
     # Of pairs that overlap in a run, every other one is replaced.
     runs = np.flatnonzero(np.diff(at, prepend=-2) > 1)
-    at = at[(np.arange(len(at)) - np.repeat(runs, np.diff(np.append(runs, len(at))))) % 2 == 0]
-    used = np.zeros(1 << SLOT_BITS, bool)
-    used[slots[at]] = True
-    return at, (np.cumsum(used) - 1)[slots[at]], named[used]
+    first = (np.arange(len(at)) - np.repeat(runs, np.diff(np.append(runs, len(at))))) % 2 == 0
+    at, number = at[first], number[first]
+    used = np.zeros(len(found), bool)
+    used[number] = True
+    return at, (np.cumsum(used) - 1)[number], found[used]
 
 
 def compressed(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(first new symbol, sequence, left, right, length) for a block's ids."""
     sequence, first_symbol = ids.astype(np.int64), int(ids.max(initial=0)) + 1
     left, right, length = (np.empty(0, np.int64) for _ in range(3))
-    for _ in range(ROUNDS):
+    while len(sequence) > 1:
         at, number, pairs = frequent_pairs(sequence)
         if not len(at):
             break

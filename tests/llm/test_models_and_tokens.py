@@ -12,7 +12,7 @@ from engagekit.llm.components import connected_components
 from engagekit.llm.language import identified_languages, language_filters
 from engagekit.llm.packing import fillings, packed_sequences
 from engagekit.llm.quality import quality_classifier, quality_scores, text_statistics
-from engagekit.llm.token_files import compressed, expanded, read_range, read_token_files, write_token_files
+from engagekit.llm.token_files import FREQUENT, compressed, expanded, read_range, read_token_files, write_token_files
 from engagekit.llm.token_ids import Encoder, tokenizer_definition
 from engagekit.llm.vector_dedup import near_duplicate_vectors
 
@@ -74,6 +74,8 @@ def test_ranges_of_compressed_ids(ids):
     ids = np.array(ids, np.uint32)
     first, sequence, left, right, length = compressed(ids)
     assert (expanded(sequence, first, left, right) == ids).all()
+    _, times = np.unique(sequence[:-1] << 32 | sequence[1:], return_counts=True)
+    assert times.max(initial=0) < 2 * FREQUENT and (len(set(ids.tolist())) == 1 or times.max(initial=0) < FREQUENT)
     block = {"first_symbol": first, "sequence": sequence, "left": left, "right": right, "length": length}
     for start in range(0, len(ids), 97):
         assert (read_range(block, start, min(50, len(ids) - start)) == ids[start:start + 50]).all()
