@@ -105,10 +105,11 @@ class Encoder:
             new = list(set().union(*(words[1:] for words in run)).difference(self.words))
             self.learn(new)
             find = self.words.__getitem__
-            for words in run:
-                yield b"".join([self.one(words[0]), *map(find, words[1:]), end])
+            found = [b"".join([self.one(words[0]), *map(find, words[1:]), end]) for words in run]
+            # Before the ids go out: a caller may stop after the last text.
             for word in new[max(0, WORDS - len(self.words) + len(new)):]:
                 del self.words[word]
+            yield from found
 
 
 @lru_cache(maxsize=2)
