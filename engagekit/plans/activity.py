@@ -84,20 +84,20 @@ _TALLIES = ["likes", "comments", "shares", "events"]
 
 
 def activity_totals(raw: RawExports, posts: list[str], profile: list[str] | None = None,
-                    by_hour: bool = False) -> DataFrame:
+                    by: str | None = None) -> DataFrame:
     """The activity table summed up per post, for reports that only need totals.
 
-    Events are reduced to one row per post, or per post and hour of their parsed time,
-    before they meet the posts: the hot post is one row for each task, and the join moves
+    Events are reduced to one row per post, or per post and "day" or "hour" of their parsed
+    time (``by``), before they meet the posts: the hot post is one row for each task, and the join moves
     no event. ``posts`` and ``profile`` name the columns of posts and profiles to carry; with
     ``profile`` given, creator_user_id comes too. ``engagement_score`` is the sum of a row's
     events, which are counted in likes, comments, shares and events.
     """
-    events = clean_engagement(raw.engagement, columns=["post_id", "engagement_type"] + ["timestamp"] * by_hour)
-    by = []
-    if by_hour:
-        events, by = events.select("*", hour_start(parse_event_time("timestamp")).alias("event_time")).where("event_time is not null"), ["event_time"]
-    totals = engagement_per_post(events, *by).withColumnRenamed("total_score", "engagement_score")
+    events = clean_engagement(raw.engagement, columns=["post_id", "engagement_type"] + ["timestamp"] * bool(by))
+    if by:
+        time = parse_event_time("timestamp")
+        events = events.withColumn("event_time", time.cast("date") if by == "day" else hour_start(time)).where("event_time is not null")
+    totals = engagement_per_post(events, *["event_time"] * bool(by)).withColumnRenamed("total_score", "engagement_score")
     found = clean_posts(raw.posts, columns=posts)
     if profile is not None:
         found = enrich_posts(found, clean_users(raw.users).select("creator_user_id", *profile))

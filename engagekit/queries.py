@@ -253,29 +253,29 @@ def creator_engagement_share(spark: SparkSession, root: str) -> DataFrame:
 
 def creator_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     """Monthly events and score per author, with the change from the previous calendar month."""
-    return creators.creator_monthly_trend(_totals(spark, root, ["user_id"], by_hour=True))
+    return creators.creator_monthly_trend(_totals(spark, root, ["user_id"], by="day"))
 
 
 # Time series and actors
 
 def daily_category_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Events, type counts and score per event day and category."""
-    return timeline.daily_category_engagement(_totals(spark, root, ["category"], by_hour=True))
+    return timeline.daily_category_engagement(_totals(spark, root, ["category"], by="day"))
 
 
 def weekly_region_activity(spark: SparkSession, root: str) -> DataFrame:
     """Events, score and distinct engaged posts per Monday-started week and region."""
-    return timeline.weekly_region_activity(_totals(spark, root, ["region"], by_hour=True))
+    return timeline.weekly_region_activity(_totals(spark, root, ["region"], by="day"))
 
 
 def hourly_activity_profile(spark: SparkSession, root: str) -> DataFrame:
     """Events and score by weekday and hour of day."""
-    return timeline.hourly_activity_profile(_totals(spark, root, [], by_hour=True))
+    return timeline.hourly_activity_profile(_totals(spark, root, [], by="hour"))
 
 
 def rolling_7day_category_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Daily and trailing seven-day score per category, every calendar day of its span."""
-    return timeline.rolling_7day_category_engagement(_totals(spark, root, ["category"], by_hour=True))
+    return timeline.rolling_7day_category_engagement(_totals(spark, root, ["category"], by="day"))
 
 
 def post_created_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -286,7 +286,7 @@ def post_created_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def creator_retention_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Authors active per month and how many are active again the next month."""
-    return timeline.creator_retention_by_month(_totals(spark, root, ["user_id"], by_hour=True))
+    return timeline.creator_retention_by_month(_totals(spark, root, ["user_id"], by="day"))
 
 
 def actor_activity_top(spark: SparkSession, root: str) -> DataFrame:
