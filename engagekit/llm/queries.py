@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import zlib
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from engagekit.llm.fingerprints import as_text, edited_fingerprints, resemblance
 from engagekit.llm.language import identified_languages, language_filters
@@ -27,12 +23,6 @@ from engagekit.operators.ranking import running_position
 from engagekit.session import new_run_dir
 
 
-@F.pandas_udf(T.LongType())
-def checksum(ids: pd.Series) -> pd.Series:
-    """The unsigned CRC-32 of bytes."""
-    return ids.map(zlib.crc32)
-
-
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -63,7 +53,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
     pieces = packed_sequences(table(spark, folder, "documents"), tokenizer_definition("word_bpe_49k.json"))
-    return pieces.select("doc_id", "start", "length", checksum("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +61,7 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "token-files")
     write_token_files(table(spark, folder, "documents"), path, tokenizer_definition("byte_bpe_50k.json"), end_id=2)
     read = read_token_files(spark, path)
-    found = stored(read.select("doc_id", "n_tokens", checksum("ids").alias("ids_crc32")), "token-checksums")
+    found = stored(read.select("doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32")), "token-checksums")
     return running_position(found, [F.asc("doc_id")], "n_tokens", running_col="until").select(
         "doc_id", (F.col("until") - F.col("n_tokens")).alias("start"), "n_tokens", "ids_crc32")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,9 +17,12 @@ from tokenizers import Tokenizer
 CUT = re.compile(r" (?<=\S )(?=\S)")
 #: A character that is a word with an id of its own when spaces surround it.
 SEPARATOR = "\0"
-#: Words of ASCII letters with up to three marks after them. The tokenizers in use part
-#: letters from marks, so a word's ids are those of its letters, then those of its marks.
-SIMPLE = re.compile(r"([A-Za-z]+)([!-/:-@\[-`{-~]{0,3})")
+#: Letters that stay letters, one for one, when a tokenizer composes or lower-cases them.
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+MARKS = r"[!-/:-@\[-`{-~]{0,3}"
+#: Words of letters with up to three marks after them, at times two with a line break between.
+#: The tokenizers in use part letters, marks and line breaks, so a word's ids are those of its parts.
+SIMPLE = re.compile(rf"([{LETTERS}]+)({MARKS})(?:(\n)([{LETTERS}]+)({MARKS}))?")
 #: Words whose ids a Python worker remembers.
 WORDS = 250_000
 #: Characters of texts that are looked up together, and new words that are encoded together.
@@ -51,6 +54,7 @@ class Encoder:
         self.separator = np.frombuffer(self.one(" " + SEPARATOR), "<u4")
         [(piece, _)] = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")
         self.lead, self.any_case = piece[:-1], self.one("A") == self.one("a")
+        self.spelled: dict[int, str] = {}
         self.marks = {"": b""}
         self.words: dict[str, bytes] = {}
 
@@ -58,32 +62,40 @@ class Encoder:
         [encoded] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoded.ids, "<u4").tobytes()
 
-    def letters(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of words of ASCII letters that follow a space: one piece each, so the model alone is asked."""
-        ids, ends, model = [], [0], self.tokenizer.model
+    def letters(self, words: list[str], lead: str) -> dict[str, bytes]:
+        """The ids of words of letters, each one piece that begins with ``lead``, so the model alone is asked."""
+        for letter in set("".join(words)).difference(map(chr, self.spelled)):
+            [(self.spelled[ord(letter)], _)] = self.tokenizer.pre_tokenizer.pre_tokenize_str(
+                letter.lower() if self.any_case else letter)
+        ids, ends, ask = [], [0], self.tokenizer.model.tokenize
         for word in words:
-            ids += [token.id for token in model.tokenize(self.lead + (word.lower() if self.any_case else word))]
+            ids += [token.id for token in ask(lead + word.translate(self.spelled))]
             ends.append(len(ids) * 4)
         data = np.array(ids, "<u4").tobytes()
         return {word: data[start:end] for word, start, end in zip(words, ends, ends[1:])}
 
-    def learn(self, words: list[str]) -> None:
-        """Encode words that follow a space, those of more than letters and marks many at a time."""
-        simple, firsts, ends, plain = [], [], [], []
+    def marked(self, marks: str) -> bytes:
+        if marks not in self.marks:
+            self.marks[marks] = self.one(marks)
+        return self.marks[marks]
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Encode words that follow a space, those that aren't simple many at a time."""
+        simple, plain = [], []
         for word in words:
             if match := SIMPLE.fullmatch(word):
-                simple.append(word)
-                firsts.append(match[1])
-                ends.append(match[2])
+                simple.append((word, *match.groups()))
             elif SEPARATOR in word or word[-1].isspace():
                 self.words[word] = self.one(" " + word)
             else:
                 plain.append(word)
-        letters = self.letters(list(set(firsts)))
-        for word, first, marks in zip(simple, firsts, ends):
-            if marks not in self.marks:
-                self.marks[marks] = self.one(marks)
-            self.words[word] = letters[first] + self.marks[marks]
+        self.words |= self.letters(list({first for _, first, *_ in simple}.difference(self.words)), self.lead)
+        seconds = self.letters(list({second for *_, second, _ in simple if second}), "")
+        for word, first, marks, line_break, second, last in simple:
+            if line_break:
+                self.words[word] = self.words[first] + self.marked(marks + line_break) + seconds[second] + self.marked(last)
+            elif marks:
+                self.words[word] = self.words[first] + self.marked(marks)
         for first in range(0, len(plain), WORD_RUN):
             run = plain[first:first + WORD_RUN]
             data = self.one("".join([f" {word} {SEPARATOR}" for word in run]))
@@ -102,14 +114,17 @@ class Encoder:
                 run.append(CUT.split(texts[first] or ""))
                 size += len(texts[first] or "")
                 first += 1
-            new = list(set().union(*(words[1:] for words in run)).difference(self.words))
-            self.learn(new)
-            find = self.words.__getitem__
-            found = [b"".join([self.one(words[0]), *map(find, words[1:]), end]) for words in run]
+            found = [[self.one(words[0]), *map(self.words.get, words[1:]), end] for words in run]
+            new = [[at for at, ids in enumerate(parts) if ids is None] for parts in found]
+            self.learn({words[at] for words, places in zip(run, new) for at in places})
+            for words, parts, places in zip(run, found, new):
+                for at in places:
+                    parts[at] = self.words[words[at]]
+            joined = [b"".join(parts) for parts in found]
             # Before the ids go out: a caller may stop after the last text.
-            for word in new[max(0, WORDS - len(self.words) + len(new)):]:
-                del self.words[word]
-            yield from found
+            while len(self.words) > WORDS:
+                self.words.popitem()
+            yield from joined
 
 
 @lru_cache(maxsize=2)

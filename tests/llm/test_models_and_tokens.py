@@ -26,7 +26,8 @@ def plain_ids(name: str, text: str | None) -> list[int]:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_encoded_alone_give_the_ids_of_the_text(name, texts):
     odd = ["a\0b c\0 \0 d", " \0 \0 ", "don't (Yes), no... WHAT?! a'' x_y 3.5%", "a\x85 b   c  ", "the cat, The Cat. " * 50,
-           "a <|endoftext|> b<|startoftext|>", "  two  spaces ", "it's 'quoted' \n x", "é ́x   y", "1,000.5 – x"]
+           "a <|endoftext|> b<|startoftext|>", "  two  spaces ", "it's 'quoted' \n x", "é ́x   y", "1,000.5 – x",
+           "a Straße,\nÉtà. Ñ\nb' s' \n's it's\ns x'\nll ª² e\u0301é É×é \u0130x"]
     encoder = Encoder(tokenizer_definition(name))
     every = [t for _, t in texts if len(t or "") < 50_000] + odd
     assert [np.frombuffer(x, "<u4").tolist() for x in encoder.texts(every)] == [plain_ids(name, t) for t in every]
