@@ -4,8 +4,8 @@ Each source's share of the mix follows its weight, up to a limit of repeats.
 Its documents, in order of size, lie side by side on a line, each as long as
 the copies expected of it; from one random offset on, a document is taken once
 for each whole number it crosses. Neighbours on the line are of nearly one size,
-so moving the offset trades a few documents for slightly larger ones; of a row
-of offsets, each source uses the one whose words come nearest to its target.
+so a source's words miss its target by little more than one document, and every
+document is taken as often as expected of it on average.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.llm.hashing import text_runs
@@ -26,8 +26,6 @@ WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
 #: Expected copies are counted in whole parts of this size, so that sums are exact in any order.
 PARTS = 1 << 24
-#: Offsets tried for each source, evenly spaced from a random one on.
-OFFSETS = 32
 
 
 def _sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,13 +80,6 @@ def mixed_copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copi
     order = [F.asc_nulls_last("source"), F.asc("size"), F.asc("doc_id")]
     lined = running_position(joined, order, "parts", running_col="until")
 
-    def copies(step: Column) -> Column:
-        offset = F.pmod(F.xxhash64("source", F.lit(seed)) + step * (PARTS // OFFSETS), F.lit(PARTS)) - F.col("before")
-        end = F.col("until") + offset
-        return (F.floor(end / PARTS) - F.floor((end - F.col("parts")) / PARTS)).cast("long")
-
-    misses = [F.struct(F.abs(F.sum(copies(F.lit(k)) * F.col("size")) - F.max("target")).alias("miss"), F.lit(k).alias("step"))
-              for k in range(OFFSETS)]
-    best = lined.groupBy("source").agg(F.least(*misses)["step"].alias("step")).withColumnRenamed("source", "of")
-    return (lined.join(best, lined["source"].eqNullSafe(best["of"]))
-            .select("doc_id", "source", "size", "source_size", "target", copies(F.col("step")).alias("copies")))
+    end = F.col("until") - F.col("before") + F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(PARTS))
+    copies = (F.floor(end / PARTS) - F.floor((end - F.col("parts")) / PARTS)).cast("long")
+    return lined.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
