@@ -122,7 +122,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = ["n_shingles", "sum1", "sum2"]
     # Equal sets are compared once, by the smallest id that has them.
     firsts = sketched.where("n_shingles > 0").groupBy(*sets).agg(F.min("doc_id").alias("id"))
-    same = sketched.select("doc_id", *sets).join(firsts, sets).select("doc_id", "id")
+    # Dealing the first ids anew leaves the join free to split a very large group of copies.
+    same = sketched.select("doc_id", *sets).join(firsts.hint("rebalance"), sets).select("doc_id", "id")
     keys = (sketched.join(firsts, (sketched["doc_id"] == firsts["id"]) & (sketched["sum1"] == firsts["sum1"])
                           & (sketched["sum2"] == firsts["sum2"]))
             .select("id", F.explode("bands").alias("bucket")))
