@@ -31,12 +31,21 @@ CREDENTIAL = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{16,}+"
 #: Characters before a candidate that labelers see.
 CONTEXT = 16
 RUN = 64
-#: Words that introduce a credential, and beginnings of well-known access keys.
-INTRODUCTIONS = r"(?i)(?:password|passwd|pwd|secret|token|api[ _-]?key|access[ _-]?key|bearer)"
+#: Words that introduce a credential, in English, German, French and Spanish.
+INTRODUCING = (
+    "password", "passwd", "passphrase", "passcode", "pwd", "pin", "secret", "token", "bearer", "credential", "authorization",
+    "api key", "access key", "account key", "private key", "secret key", "license key", "recovery key", "session id", "signature",
+    "passwort", "kennwort", "geheimnis", "zugangsdaten", "zugangscode", "schlüssel",
+    "mot de passe", "clé", "jeton", "code d'accès", "identifiant",
+    "contraseña", "clave", "secreto", "credencial", "código de acceso")
+INTRODUCTIONS = rf"(?i)(?<!\p{{L}})(?:{'|'.join(INTRODUCING).replace(' ', '[ _-]?')})"
+#: Beginnings of well-known access keys.
 KEY_BEGINNINGS = r"^(?:AKIA|ASIA|ghp|gho|xox[abps]|sk)"
 VOTES = ("shape", "word", "punctuation")
-#: How often a labeler is expected to vote so on a false and on a true span.
+#: How often a labeler is expected to vote so on a false and on a true span, and for
+#: how many spans of either sort that counts beside the spans found.
 EXPECTED = {1: (0.1, 0.6), 0: (0.3, 0.3), -1: (0.6, 0.1)}
+EXPECTED_SPANS = 10
 FEATURES = ("one_case", "mixed", "long", "introduced", "assigned")
 
 
@@ -136,9 +145,7 @@ def label_probabilities(counts: dict[tuple[int, ...], int], rounds: int = 50) ->
         for k, rate in enumerate(rates):
             for vote in rate:
                 given = [(n * true[v], n * (1 - true[v])) for v, n in counts.items() if v[k] == vote]
-                # What is expected of a labeler weighs as much as all spans together; so
-                # if nearly all are true, they aren't split into two kinds of true ones.
-                rate[vote] = tuple((sum(g[k] for g in given) + total * expected) / (n + total)
+                rate[vote] = tuple((sum(g[k] for g in given) + EXPECTED_SPANS * expected) / (n + EXPECTED_SPANS)
                                    for k, n, expected in zip((1, 0), (total - n_true, n_true), EXPECTED[vote]))
     return true
 

@@ -110,3 +110,9 @@ def test_personal_data_is_found_where_it_is(spark, none):
 def test_votes_that_agree_are_trusted():
     true = label_probabilities({(1, 1, 1): 30, (1, 1, 0): 20, (-1, -1, 0): 200, (-1, -1, -1): 50, (-1, 1, 0): 3})
     assert true[1, 1, 1] > 0.9 and true[1, 1, 0] > 0.9 and true[-1, -1, 0] < 0.1
+
+
+def test_a_labeler_that_votes_at_random_has_no_influence():
+    # One span in a hundred is true; the third labeler's votes say nothing about it.
+    true = label_probabilities({(1, 1, 1): 50, (1, 1, -1): 50, (-1, -1, 1): 4950, (-1, -1, -1): 4950})
+    assert min(true[1, 1, 1], true[1, 1, -1]) > 0.95 and max(true[-1, -1, 1], true[-1, -1, -1]) < 0.05
