@@ -38,18 +38,28 @@ def spread(df: DataFrame, n: int) -> DataFrame:
     return df.repartition(n)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write headed CSV, replacing the folder."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+#: Most records of a CSV file. One task has to read a whole file, so a large table is more files, not larger ones.
+CSV_FILE_RECORDS = 500_000
+
+
+def write_csv(df: DataFrame, path: str, file_records: int = CSV_FILE_RECORDS) -> None:
+    """Write headed CSV, replacing the folder; no file has more than ``file_records`` records."""
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", file_records).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+#: Codec of tables that a job stores for its own later steps: a third smaller than the default.
+STORED_CODEC = "zstd"
+
+
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, codec: str | None = None) -> None:
     """Write Parquet, replacing the folder."""
     writer = df.write.mode("overwrite")
+    if codec:
+        writer = writer.option("compression", codec)
     if partition_by:
         # A partitioned folder is replaced as a whole, whatever the session's
         # partition overwrite mode.
@@ -78,6 +88,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files below a folder, 0 if there is none."""
+    if not exists(spark, path):
+        return 0
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(hpath).getLength()
+
+
 def data_files(spark: SparkSession, path: str, suffix: str) -> list[str]:
     """Names of the data files in an output folder (listed through Hadoop)."""
     jvm = spark.sparkContext._jvm

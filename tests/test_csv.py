@@ -1,6 +1,7 @@
 """CSV exports and reports: every text survives, and readers never see half a run."""
 
 import datetime as dt
+import glob
 
 import pytest
 
@@ -59,3 +60,9 @@ def test_malformed_records_are_kept_apart(spark, workdir):
     landed = spark.read.parquet(f"{workdir}/raw/engagement").collect()
     assert sorted((r.engagement_id, r.post_id, r.user_id, r.exported_at is None) for r in landed) == [("E1", "P,1\n", 'A "x"', False), ("E5", "P1", "A", True)]
     assert spark.read.parquet(f"{workdir}/raw/posts").count() == 0 and read_export(spark, workdir, "posts", "csv").count() == 0
+
+
+def test_large_tables_are_written_as_several_files(spark, workdir):
+    write_csv(spark.range(10).selectExpr("cast(id as string) as a").coalesce(1), f"{workdir}/t", file_records=4)
+    sizes = [len(open(f).read().splitlines()) - 1 for f in glob.glob(f"{workdir}/t/*.csv")]
+    assert sorted(sizes) == [2, 4, 4]
