@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.functions.times import parse_event_time
-from engagekit.operators.layout import interleaved_place, partition_report
+from engagekit.operators.layout import interleaved_place, partition_report, value_places
 from engagekit.operators.profile import union_all
-from engagekit.sources.files import data_files, write_parquet
+from engagekit.sources.files import STORED_CODEC, data_files, write_parquet
 
 FILTERS = ["event_date", "category", "region"]
 #: Rows of a file on average, and the fewest files.
@@ -25,11 +25,12 @@ def store_for_filters(activity: DataFrame, path: str, files: int | None = None)
     spark = activity.sparkSession
     # Placing rows and counting them read the table several times.
     unordered = f"{path}-unordered"
-    write_parquet(activity.withColumn("event_date", parse_event_time("timestamp").cast("date")), unordered)
+    write_parquet(activity.withColumn("event_date", parse_event_time("timestamp").cast("date")), unordered, codec=STORED_CODEC)
     rows = spark.read.parquet(unordered)
     files = files or max(FEWEST_FILES, rows.count() // FILE_ROWS)
-    placed = interleaved_place(rows, FILTERS, "_place").repartitionByRange(files, "_place", "engagement_id")
-    write_parquet(placed.sortWithinPartitions(*FILTERS).drop("_place"), path)
+    write_parquet(value_places(rows, FILTERS), f"{path}-places")
+    placed = interleaved_place(rows, FILTERS, spark.read.parquet(f"{path}-places"), "_place").repartitionByRange(files, "_place", "engagement_id")
+    write_parquet(placed.sortWithinPartitions(*FILTERS).drop("_place"), path, codec=STORED_CODEC)
     return spark.read.parquet(path)
 
 

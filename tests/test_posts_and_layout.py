@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from engagekit import queries
+from engagekit.operators.layout import interleaved_place, value_places
 from engagekit.plans import cleaning, layout
 from engagekit.plans.database_export import export_summaries
 from engagekit.plans.posts import category_topic_switching, post_engagement_lifetime, weighted_post_preview
@@ -76,3 +77,12 @@ def test_database_files_and_script(spark, workdir):
     assert script[1] == "BEGIN;" and script[-1] == "COMMIT;"
     assert "CREATE TABLE IF NOT EXISTS region_engagement_summary (region text, region_total_engagement bigint);" in script
     assert sum(line.startswith("\\copy creator_engagement_summary FROM 'creator_engagement_summary/part-") for line in script) >= 1
+
+
+def test_placing_rows_moves_none_of_them(spark, workdir):
+    rows = spark.range(100).selectExpr("id", "id % 3 as a", "if(id % 5 = 0, null, id % 5) as b")
+    value_places(rows, ["a", "b"]).write.parquet(f"{workdir}/places")
+    placed = interleaved_place(rows, ["a", "b"], spark.read.parquet(f"{workdir}/places"))
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+    assert placed.count() == 100 and placed.select("place").distinct().count() == 15
