@@ -20,14 +20,15 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from engagekit.plans.activity import ACTIVITY_COLUMNS, attach_events, enrich_posts
-from engagekit.plans.cleaning import USER_COLUMNS, clean_engagement, scored_only
-from engagekit.sources.files import exists, read_parquet
+from engagekit.plans.cleaning import ENGAGEMENT_COLUMNS, USER_COLUMNS, clean_engagement, scored_only
+from engagekit.sources.files import STORED_CODEC, exists, folder_bytes, read_parquet
 from engagekit.sources.landing import read_landed
 
 LOG_SCHEMA = T.StructType([T.StructField("export_day", T.DateType())])
@@ -65,25 +66,39 @@ def save_enriched_posts(posts: DataFrame, users: DataFrame, path: str) -> DataFr
 
 
 def merge_engagement_batches(spark: SparkSession, landing_dir: str, enriched_posts: DataFrame,
-                             target_dir: str, log_dir: str, days: list[str] | None = None, span: int = 60) -> list[str]:
+                             target_dir: str, log_dir: str, days: list[str] | None = None, span: int = 60, span_bytes: int = 0) -> list[str]:
     """Merge pending daily batches into the activity target; return the days merged.
 
     Pending days are the landed days not yet in the log (or ``days`` when given, merged
     again even if logged). They are merged in order, ``span`` days in one job: each is its
     own partition, so that equals merging them one by one. Each span is logged when it is
     merged, so a stopped run goes on from there. Only landed folders of a span are read.
+    Each job deals out all posts anew, so ``span_bytes`` makes spans longer until they hold
+    that much: several times the size of the posts keeps that a small part of the work.
     """
     todo = sorted(days) if days is not None else [
         d for d in landed_days(spark, landing_dir) if d not in set(merged_days(spark, log_dir))]
-    for first in range(0, len(todo), span):
-        _merge_days(spark, landing_dir, enriched_posts, target_dir, log_dir, todo[first:first + span])
+    for chosen in _spans(spark, landing_dir, todo, span, span_bytes):
+        _merge_days(spark, landing_dir, enriched_posts, target_dir, log_dir, chosen)
     return todo
 
 
+def _spans(spark: SparkSession, landing_dir: str, days: list[str], span: int, span_bytes: int) -> Iterator[list[str]]:
+    chosen, size = [], 0
+    for day in days:
+        chosen.append(day)
+        size += folder_bytes(spark, f"{landing_dir}/export_day={day}") if span_bytes else 0
+        if len(chosen) >= span and size >= span_bytes:
+            yield chosen
+            chosen, size = [], 0
+    if chosen:
+        yield chosen
+
+
 def _merge_days(spark: SparkSession, landing_dir: str, enriched_posts: DataFrame, target_dir: str, log_dir: str, todo: list[str]) -> None:
     chosen = [dt.date.fromisoformat(d) for d in todo]
     batch = read_landed(spark, landing_dir).where(F.col("export_day").isin(chosen))
-    events = scored_only(clean_engagement(batch, carry=("export_day",)))
+    events = scored_only(clean_engagement(batch, carry=("export_day",), columns=[c for c in ENGAGEMENT_COLUMNS if c != "user_id"]))
     rows = attach_events(enriched_posts, events).select(*ACTIVITY_COLUMNS, "export_day")
     present = set(landed_days(spark, target_dir, "export_day")) & set(todo)
     if present:
@@ -96,7 +111,7 @@ def _merge_days(spark: SparkSession, landing_dir: str, enriched_posts: DataFrame
         kept.select(*ACTIVITY_COLUMNS, "export_day").unionByName(rows).write.parquet(staging)
         rows = read_parquet(spark, staging)
     # Days are dealt to tasks by their size: a busy day is split, quiet ones share a task.
-    (rows.hint("rebalance", "export_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.hint("rebalance", "export_day").write.mode("overwrite").option("compression", STORED_CODEC).option("partitionOverwriteMode", "dynamic")
      .partitionBy("export_day").parquet(target_dir))
     (spark.createDataFrame([(d,) for d in todo], "export_day string")
      .select(F.col("export_day").cast("date")).write.mode("append").parquet(log_dir))

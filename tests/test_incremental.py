@@ -91,3 +91,11 @@ def test_merge_upserts_by_key(spark, workdir):
     got = sorted((r.engagement_id, r.engagement_score)
                  for r in merge.read_activity_target(spark, f"{workdir}/t").collect())
     assert got == [("E1", 2), ("E2", 3)]
+
+
+def test_short_spans_are_merged_together(spark, small, workdir):
+    land_export_batches(load_exports(spark, small).engagement, f"{workdir}/landing")
+    days = merge.landed_days(spark, f"{workdir}/landing")
+    spans = lambda size: list(merge._spans(spark, f"{workdir}/landing", days, 1, size))
+    assert spans(0) == [[d] for d in days] and spans(1 << 40) == [days]
+    assert 1 < len(spans(20_000)) < len(days) and sum(spans(20_000), []) == days
