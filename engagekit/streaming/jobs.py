@@ -31,6 +31,7 @@ from engagekit.functions.times import epoch_micros_of_wall_clock, hour_start, pa
 from engagekit.plans.activity import ACTIVITY_COLUMNS, attach_events
 from engagekit.plans.cleaning import ENGAGEMENT_COLUMNS, clean_posts
 from engagekit.plans.merge import landed_days
+from engagekit.sources.files import STORED_CODEC
 from engagekit.sources.landing import with_export_day
 from engagekit.sources.schemas import ENGAGEMENT_SCHEMA, POSTS_SCHEMA, REQUIRED_COLUMNS
 
@@ -92,22 +93,30 @@ def ingest_activity(spark: SparkSession, landing_dir: str, enriched_posts: DataF
     _run(query)
 
 
+def unseen_rows(rows: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """Distinct rows whose engagement_id is not in ``seen``.
+
+    Rows are dealt out once, by id: repeats and ids seen before meet them there.
+    """
+    new = rows.repartition("engagement_id").distinct()
+    return new if seen is None else new.join(seen, "engagement_id", "left_anti")
+
+
 def _append_unseen(store_dir: str):
     """Write the rows of a batch whose engagement_id no other batch has written."""
     def write(batch: DataFrame, batch_id: int) -> None:
         # Repeats share their export time, so only the days that a batch has rows of are
         # searched for its ids, and a batch in export order has few days.
-        spark, rows = batch.sparkSession, with_export_day(batch).distinct().persist()
+        spark, rows = batch.sparkSession, with_export_day(batch)
         days = [row.export_day for row in rows.select("export_day").distinct().collect()]
-        new = rows.withColumn("batch", F.lit(batch_id))
+        seen = None
         if landed_days(spark, store_dir):
             seen = (spark.read.schema(_STORE_SCHEMA).parquet(store_dir)
                     .where(F.col("export_day").isin(days) & (F.col("batch") != batch_id)).select("engagement_id"))
-            new = new.join(seen, "engagement_id", "left_anti")
+        new = unseen_rows(rows, seen).withColumn("batch", F.lit(batch_id))
         # A batch that is tried again replaces what it wrote before.
-        (new.hint("rebalance", "export_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", STORED_CODEC)
          .partitionBy("export_day", "batch").parquet(store_dir))
-        rows.unpersist()
     return write
 
 
