@@ -504,7 +504,8 @@ def _stream_inputs(spark: SparkSession, root: str, job: str):
     # snapshot, instead of being recomputed in every micro-batch.
     enriched = merge.save_enriched_posts(cleaning.clean_posts(raw.posts),
                                          cleaning.clean_users(raw.users), f"{work}/enriched_posts")
-    settings = jobs.StreamSettings(checkpoint_dir=f"{work}/checkpoint", max_files_per_trigger=4)
+    settings = jobs.StreamSettings(checkpoint_dir=f"{work}/checkpoint",
+                                   max_bytes_per_trigger=jobs.batch_bytes(folder_bytes(spark, f"{work}/enriched_posts")))
     return work, enriched, settings
 
 

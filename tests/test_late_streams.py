@@ -1,7 +1,10 @@
 """Streams with late posts, late repeats, restarts and repeated batches."""
 
+import datetime as dt
+import os
+
 from engagekit.plans import cleaning
-from engagekit.plans.activity import build_activity
+from engagekit.plans.activity import build_activity, enrich_posts
 from engagekit.sources.files import read_parquet
 from engagekit.sources.landing import land_export_files
 from engagekit.streaming import jobs
@@ -42,3 +45,20 @@ def test_a_repeated_batch_and_a_late_repeat_emit_nothing_twice(spark, workdir):
     found = read_parquet(spark, store)
     assert rows(found.select(*raw.columns)) == rows(raw)
     assert {(r.engagement_id, r.batch) for r in found.collect()} == {("E0", 0), ("E1", 0), ("E2", 0), ("E3", 1), ("E4", 1)}
+
+
+def test_repeats_and_seen_ids_meet_in_one_shuffle(spark):
+    raw = exports(spark, [], [event(f"E{i % 4}", "P1") for i in range(8)], []).engagement
+    seen = spark.createDataFrame([("E1",)], "engagement_id string")
+    new = jobs.unseen_rows(raw, seen.hint("merge"))
+    assert new._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert sorted(r.engagement_id for r in new.collect()) == ["E0", "E2", "E3"]
+
+
+def test_batches_by_size_do_not_follow_the_number_of_files(spark, workdir):
+    raw = exports(spark, [post("P1001")], [event(f"E{i}", "P11", exported_at=dt.datetime(2026, 1, 1 + i)) for i in range(12)], [user("U1")])
+    land_export_files(raw.engagement, f"{workdir}/events", files=12)
+    posts = enrich_posts(cleaning.clean_posts(raw.posts), cleaning.clean_users(raw.users))
+    jobs.ingest_activity(spark, f"{workdir}/events", posts, f"{workdir}/out", jobs.StreamSettings(f"{workdir}/checkpoint", max_bytes_per_trigger=jobs.batch_bytes()))
+    assert read_parquet(spark, f"{workdir}/out").count() == 12
+    assert len([f for f in os.listdir(f"{workdir}/checkpoint/commits") if f.isdigit()]) == 1
