@@ -22,7 +22,7 @@ from engagekit.plans.summaries import creator_size_tiers, top_categories
 from engagekit.session import checkpoint_root
 from engagekit.sources.exports import EXPORT_NAMES, RawExports, read_export
 from engagekit.sources.files import (
-    read_json, read_parquet, single_file, spread, write_csv, write_json, write_parquet)
+    STORED_CODEC, read_json, read_parquet, single_file, spread, write_csv, write_json, write_parquet)
 from engagekit.sources.schemas import RAW_SCHEMAS
 
 CATEGORY_SCHEMA = T.StructType([T.StructField("category", T.StringType()),
@@ -194,7 +194,7 @@ def activity_day_partitioned_write(spark: SparkSession, raw: RawExports, out_dir
         "event_date", parse_event_time("timestamp").cast("date"))
     path = f"{out_dir}/activity_by_event_date"
     write_parquet(activity.hint("rebalance", "event_date"),
-                  path, partition_by=["event_date"])
+                  path, partition_by=["event_date"], codec=STORED_CODEC)
     schema = T.StructType(activity.schema.fields)
     return read_parquet(spark, path, schema).select(*ACTIVITY_COLUMNS, "event_date")
 
