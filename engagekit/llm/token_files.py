@@ -80,6 +80,16 @@ def expanded(symbols: np.ndarray, first_symbol: int, left: np.ndarray, right: np
     return symbols
 
 
+def all_ids(sequence: np.ndarray, first_symbol: int, left: np.ndarray, right: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The ids of a whole block: each symbol is expanded once and copied to its places."""
+    single = np.arange(first_symbol + len(left), dtype=np.int64)
+    table = np.append(single[:first_symbol], expanded(single[first_symbol:], first_symbol, left, right))
+    sizes = np.append(np.ones(first_symbol, np.int64), length)
+    first, counts = np.cumsum(sizes) - sizes, sizes[sequence]
+    ends = np.cumsum(counts)
+    return table[np.arange(counts.sum()) + np.repeat(first[sequence] - ends + counts, counts)]
+
+
 def read_range(block: dict, start: int, count: int) -> np.ndarray:
     """``count`` ids of a block from ``start`` on, decoding only the symbols that hold them."""
     sequence, left, right, length = (np.asarray(block[c], np.int64) for c in ("sequence", "left", "right", "length"))
@@ -132,9 +142,9 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int)
 def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(len(batch)):
-            sequence, left, right = (batch[c][row].values.to_numpy() for c in ("sequence", "left", "right"))
+            sequence, *symbols = (batch[c][row].values.to_numpy() for c in ("sequence", "left", "right", "length"))
             doc_ids, sizes = (batch[c][row].values.to_numpy() for c in ("doc_ids", "doc_tokens"))
-            ids = expanded(sequence, batch["first_symbol"][row].as_py(), left, right).astype("<u4")
+            ids = all_ids(sequence, batch["first_symbol"][row].as_py(), *symbols).astype("<u4")
             ends = np.cumsum(sizes)
             data = [ids[a:b].tobytes() for a, b in zip(ends - sizes, ends)]
             yield pa.RecordBatch.from_arrays(

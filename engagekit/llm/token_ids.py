@@ -1,4 +1,4 @@
-"""Token ids of whole texts with the tokenizers library, common words being encoded once."""
+"""Token ids of whole texts with the tokenizers library, pieces that occur often being encoded once."""
 
 from __future__ import annotations
 
@@ -10,26 +10,83 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
-#: A single space between two other characters. The tokenizers in use never join
-#: what lies before it to what lies after it, so the parts can be encoded alone.
-#: The space stands first, so that the search goes from one space to the next.
-CUT = re.compile(r" (?<=\S )(?=\S)")
 #: A character that is a word with an id of its own when spaces surround it.
 SEPARATOR = "\0"
 #: Letters that stay letters, one for one, when a tokenizer composes or lower-cases them.
 LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
-MARKS = r"[!-/:-@\[-`{-~]{0,3}"
-#: Words of letters with up to three marks after them, at times two with a line break between.
-#: The tokenizers in use part letters, marks and line breaks, so a word's ids are those of its parts.
-SIMPLE = re.compile(rf"([{LETTERS}]+)({MARKS})(?:(\n)([{LETTERS}]+)({MARKS}))?")
-#: Words whose ids a Python worker remembers.
-WORDS = 250_000
-#: Characters of texts that are looked up together, and new words that are encoded together.
-TEXT_RUN = 1_000_000
-WORD_RUN = 100
+SIMPLE = re.compile(f" ?[{LETTERS}]+")
+#: Pieces whose ids a Python worker remembers.
+PIECES = 400_000
+#: Characters of texts that are cut together, and new pieces that are encoded together.
+TEXT_RUN = 8_000_000
+PIECE_RUN = 100
+WORD_RUN = 1000
 #: Rows of a batch that are held as Python objects at a time.
-ROWS = 1000
+ROWS = 2500
+
+#: Kinds of UTF-8 bytes. ODD ones may begin a space that is not ASCII; OTHER ones belong to any other such character.
+ODD, OTHER, LETTER, DIGIT, MARK, QUOTE, SPACE, BREAK = range(8)
+_KNOWN = (LETTER, DIGIT, MARK, QUOTE)
+
+
+def _kind(byte: int) -> int:
+    if byte >= 0x80:
+        return ODD if byte in (0xC2, 0xE1, 0xE2, 0xE3) else OTHER
+    char = chr(byte)
+    if char in " \t\n\v\f\r":
+        return SPACE if char == " " else BREAK
+    if not char.isprintable():
+        return ODD
+    return LETTER if char.isalpha() else DIGIT if char.isdigit() else QUOTE if char == "'" else MARK
+
+
+#: What to do between two bytes: never cut, cut, or look at the byte after or before them first.
+CUT, LOOK_AFTER, LOOK_BEFORE = 1, 2, 3
+
+
+def _between(left: int, right: int) -> int:
+    if right in (SPACE, BREAK):
+        return CUT if left in _KNOWN else LOOK_AFTER if left in (ODD, OTHER) else 0
+    if right not in _KNOWN:
+        return 0
+    if left == BREAK:
+        return LOOK_BEFORE
+    # A quote may begin a contraction, and goes with other marks.
+    same = left == right or {left, right} == {MARK, QUOTE} or (left, right) == (QUOTE, LETTER)
+    return CUT if left in _KNOWN and not same else 0
+
+
+_KINDS = bytes(map(_kind, range(256)))
+_CUTS = bytes(_between(pair >> 3, pair & 7) if pair < 64 else 0 for pair in range(256))
+
+
+def cuts(data: bytes, starts: np.ndarray) -> np.ndarray:
+    """Places at which UTF-8 texts that follow each other can be cut and the parts encoded alone.
+
+    The tokenizers in use part words, numbers, marks and spaces, and never join what lies on
+    both sides of a place. ``starts`` are the places where texts start; they are among those found.
+    """
+    kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
+    accents = np.flatnonzero(np.frombuffer(data, np.uint8) == 0xC3)
+    if len(accents):
+        kinds = kinds.copy()
+        second = np.frombuffer(data, np.uint8)[accents + 1]
+        accents = accents[(second != 0x97) & (second != 0xB7)]  # the signs for times and divided by
+        kinds[accents] = kinds[accents + 1] = LETTER
+    what = np.zeros(len(data) + 1, np.uint8)
+    what[1:-1] = np.frombuffer((kinds[:-1] << 3 | kinds[1:]).tobytes().translate(_CUTS), np.uint8)
+    what[starts] = CUT
+    # The last of several spaces is parted from them if a word follows in the same text.
+    look = np.flatnonzero(what == LOOK_AFTER)
+    after = kinds[np.minimum(look + 1, len(data) - 1)]
+    what[look[(look + 1 == len(data)) | (what[look + 1] == CUT) & np.isin(look + 1, starts) | np.isin(after, (ODD, SPACE, BREAK))]] = 0
+    # A line break stands alone if no other space is before it.
+    look = np.flatnonzero(what == LOOK_BEFORE)
+    what[look[(look < 2) | ~np.isin(kinds[look - 2], _KNOWN)]] = 0
+    what[-1] = 0
+    return np.flatnonzero(what)
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
@@ -53,81 +110,96 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.separator = np.frombuffer(self.one(" " + SEPARATOR), "<u4")
         [(piece, _)] = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")
-        self.lead, self.any_case = piece[:-1], self.one("A") == self.one("a")
-        self.spelled: dict[int, str] = {}
-        self.marks = {"": b""}
-        self.words: dict[str, bytes] = {}
+        self.any_case = self.one("A") == self.one("a")
+        self.spelled: dict[int, str] = {ord(" "): piece[:-1]}
+        self.pieces: dict[str, bytes] = {}
+        # The model alone, with the number of characters that each id stands for.
+        self.model, suffix = Tokenizer(self.tokenizer.model), self.tokenizer.model.end_of_word_suffix or ""
+        self.model.pre_tokenizer = CharDelimiterSplit(" ")
+        vocabulary = self.model.get_vocab(with_added_tokens=False)
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():
+            self.sizes[number] = len(token.removesuffix(suffix))
 
     def one(self, text: str) -> bytes:
         [encoded] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoded.ids, "<u4").tobytes()
 
-    def letters(self, words: list[str], lead: str) -> dict[str, bytes]:
-        """The ids of words of letters, each one piece that begins with ``lead``, so the model alone is asked."""
+    def letters(self, words: list[str]) -> None:
+        """Learn words of letters, with or without a space before them: each is one piece, so the model alone is asked."""
         for letter in set("".join(words)).difference(map(chr, self.spelled)):
             [(self.spelled[ord(letter)], _)] = self.tokenizer.pre_tokenizer.pre_tokenize_str(
                 letter.lower() if self.any_case else letter)
-        ids, ends, ask = [], [0], self.tokenizer.model.tokenize
-        for word in words:
-            ids += [token.id for token in ask(lead + word.translate(self.spelled))]
-            ends.append(len(ids) * 4)
-        data = np.array(ids, "<u4").tobytes()
-        return {word: data[start:end] for word, start, end in zip(words, ends, ends[1:])}
-
-    def marked(self, marks: str) -> bytes:
-        if marks not in self.marks:
-            self.marks[marks] = self.one(marks)
-        return self.marks[marks]
-
-    def learn(self, words: Iterable[str]) -> None:
-        """Encode words that follow a space, those that aren't simple many at a time."""
+        spelled = [word.translate(self.spelled) for word in words]
+        different = dict.fromkeys(spelled)
+        every = list(different)
+        for first in range(0, len(every), WORD_RUN):
+            run = every[first:first + WORD_RUN]
+            [encoded] = self.model.encode_batch_fast([" ".join(run)], add_special_tokens=False)
+            ids = np.array(encoded.ids, "<u4")
+            ends = (np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(list(map(len, run)))) + 1) * 4
+            data, start = ids.tobytes(), 0
+            for word, end in zip(run, ends.tolist()):
+                different[word] = data[start:end]
+                start = end
+        self.pieces.update(zip(words, map(different.get, spelled)))
+
+    def learn(self, pieces: Iterable[str]) -> None:
+        """Encode new pieces, those that aren't simple many at a time if spaces can part them."""
         simple, plain = [], []
-        for word in words:
-            if match := SIMPLE.fullmatch(word):
-                simple.append((word, *match.groups()))
-            elif SEPARATOR in word or word[-1].isspace():
-                self.words[word] = self.one(" " + word)
+        for piece in pieces:
+            if SIMPLE.fullmatch(piece):
+                simple.append(piece)
+            elif piece[0] != " " or piece[1:2].isspace() or piece[-1].isspace() or SEPARATOR in piece:
+                self.pieces[piece] = self.one(piece)
             else:
-                plain.append(word)
-        self.words |= self.letters(list({first for _, first, *_ in simple}.difference(self.words)), self.lead)
-        seconds = self.letters(list({second for *_, second, _ in simple if second}), "")
-        for word, first, marks, line_break, second, last in simple:
-            if line_break:
-                self.words[word] = self.words[first] + self.marked(marks + line_break) + seconds[second] + self.marked(last)
-            elif marks:
-                self.words[word] = self.words[first] + self.marked(marks)
-        for first in range(0, len(plain), WORD_RUN):
-            run = plain[first:first + WORD_RUN]
-            data = self.one("".join([f" {word} {SEPARATOR}" for word in run]))
+                plain.append(piece)
+        self.letters(simple)
+        for first in range(0, len(plain), PIECE_RUN):
+            run = plain[first:first + PIECE_RUN]
+            data = self.one("".join([f"{piece} {SEPARATOR}" for piece in run]))
             ends = (np.flatnonzero(np.frombuffer(data, "<u4") == self.separator[-1]) + 1) * 4
             start, gap = 0, self.separator.nbytes
-            for word, end in zip(run, ends.tolist(), strict=True):
-                self.words[word] = data[start:end - gap]
+            for piece, end in zip(run, ends.tolist(), strict=True):
+                self.pieces[piece] = data[start:end - gap]
                 start = end
 
+    def joined(self, texts: list[bytes]) -> Iterator[bytes]:
+        """The ids of each of some texts, whose pieces are looked up together."""
+        data, sizes = b"".join(texts), np.array([len(text) for text in texts])
+        ends = np.cumsum(sizes)
+        places = np.append(cuts(data, (ends - sizes)[sizes > 0]), len(data)).astype(np.int32)
+        pieces = pa.StringArray.from_buffers(len(places) - 1, pa.py_buffer(places), pa.py_buffer(data)).dictionary_encode()
+        different = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.pieces.get, different))
+        new = [at for at, ids in enumerate(found) if ids is None]
+        self.learn([different[at] for at in new])
+        for at in new:
+            found[at] = self.pieces[different[at]]
+        while len(self.pieces) > PIECES:
+            self.pieces.popitem()
+        count = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        first, which = np.cumsum(count) - count, pieces.indices.to_numpy()
+        counts = count[which]
+        until = np.append(0, np.cumsum(counts))
+        ids = np.frombuffer(b"".join(found), "<u4")[np.arange(until[-1]) + np.repeat(first[which] - until[:-1], counts)]
+        bounds = until[np.searchsorted(places, np.append(0, ends))].tolist()
+        for start, end in zip(bounds, bounds[1:]):
+            yield ids[start:end].tobytes()
+
     def texts(self, texts: list[str | None], end: bytes = b"") -> Iterator[bytes]:
         """The ids of each text, null as empty, with ``end`` after them."""
-        first = 0
-        while first < len(texts):
-            run, size = [], 0
-            while first < len(texts) and size < TEXT_RUN:
-                run.append(CUT.split(texts[first] or ""))
-                size += len(texts[first] or "")
-                first += 1
-            found = [[self.one(words[0]), *map(self.words.get, words[1:]), end] for words in run]
-            new = [[at for at, ids in enumerate(parts) if ids is None] for parts in found]
-            self.learn({words[at] for words, places in zip(run, new) for at in places})
-            for words, parts, places in zip(run, found, new):
-                for at in places:
-                    parts[at] = self.words[words[at]]
-            joined = [b"".join(parts) for parts in found]
-            # Before the ids go out: a caller may stop after the last text.
-            while len(self.words) > WORDS:
-                self.words.popitem()
-            yield from joined
+        run, size = [], 0
+        for at, text in enumerate(texts, 1):
+            run.append((text or "").encode())
+            size += len(run[-1])
+            if size >= TEXT_RUN or at == len(texts):
+                for ids in self.joined(run) if size else [b""] * len(run):
+                    yield ids + end
+                run, size = [], 0
 
 
 @lru_cache(maxsize=2)
 def encoder(definition: str) -> Encoder:
-    """The encoder of a definition, kept with its words for later tasks of the same worker."""
+    """The encoder of a definition, kept with its pieces for later tasks of the same worker."""
     return Encoder(definition)

@@ -1,6 +1,7 @@
 """Packing and token files as round trips; vectors against all pairs; models by held-out accuracy."""
 
 import os
+import random
 import tempfile
 
 import numpy as np
@@ -12,7 +13,7 @@ from engagekit.llm.components import connected_components
 from engagekit.llm.language import identified_languages, language_filters
 from engagekit.llm.packing import fillings, packed_sequences
 from engagekit.llm.quality import quality_classifier, quality_scores, text_statistics
-from engagekit.llm.token_files import FREQUENT, compressed, expanded, read_range, read_token_files, write_token_files
+from engagekit.llm.token_files import FREQUENT, all_ids, compressed, expanded, read_range, read_token_files, write_token_files
 from engagekit.llm.token_ids import Encoder, tokenizer_definition
 from engagekit.llm.vector_dedup import near_duplicate_vectors
 
@@ -33,6 +34,20 @@ def test_words_encoded_alone_give_the_ids_of_the_text(name, texts):
     assert [np.frombuffer(x, "<u4").tolist() for x in encoder.texts(every)] == [plain_ids(name, t) for t in every]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_pieces_are_shared_by_texts_and_cut_where_the_tokenizer_parts_them(name):
+    encoder = Encoder(tokenizer_definition(name))
+    list(encoder.texts(["the word, the word.\nword", "the word! 12 word's", None, ""]))
+    assert set(encoder.pieces) == {"the", " the", " word", "word", ",", ".", "!", "\n", " 12", "'s"}
+    # Texts made up for the test: spaces, marks and accents of all kinds in any order.
+    parts = [*" \n\t'.,-3aA\u00e9\u00d7\u0301\u0338\u00a0\u2003\u3000\x85\x1c\0\u044f\u201c\u4e2d\u212a\u0130", " the", "'s", "'ll", "  ", "\n\n"]
+    choose = random.Random(1)
+    texts = ["".join(choose.choices(parts, k=choose.randint(0, 12))) for _ in range(5000)]
+    plain = Tokenizer.from_str(tokenizer_definition(name))
+    plain.encode_special_tokens = True
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.texts(texts)] == [x.ids for x in plain.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_packed_pieces_make_up_documents_and_windows(docs, texts, none):
     definition = tokenizer_definition("word_bpe_49k.json")
     found = packed_sequences(docs, definition, window=256).collect()
@@ -75,6 +90,7 @@ def test_ranges_of_compressed_ids(ids):
     ids = np.array(ids, np.uint32)
     first, sequence, left, right, length = compressed(ids)
     assert (expanded(sequence, first, left, right) == ids).all()
+    assert (all_ids(sequence, first, left, right, length) == ids).all()
     _, times = np.unique(sequence[:-1] << 32 | sequence[1:], return_counts=True)
     assert times.max(initial=0) < 2 * FREQUENT and (len(set(ids.tolist())) == 1 or times.max(initial=0) < FREQUENT)
     block = {"first_symbol": first, "sequence": sequence, "left": left, "right": right, "length": length}
