@@ -7,8 +7,9 @@ it left off: files already read are not read again, the deduplication state
 remembers every engagement id already emitted, and running totals resume
 from their stored state.
 
-Deduplication within a longer stream keeps one state entry per engagement id. The
-job that only drops repeats keeps no state: it looks ids up in what it has written.
+Deduplication within a longer stream keeps one state entry per engagement id. The jobs
+that only drop repeats or keep sums have no such state: they look ids up in what has been
+written or landed before.
 
 Where posts arrive as a stream as well, events wait for their post in the state of a
 stream-to-stream join, which is kept on disk (see ``stored_state``).
@@ -16,9 +17,10 @@ stream-to-stream join, which is kept on disk (see ``stored_state``).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +29,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from engagekit.functions.scoring import SCORE_WEIGHTS, engagement_score
 from engagekit.functions.text import lenient_int, normalize_text
-from engagekit.functions.times import epoch_micros_of_wall_clock, hour_start, parse_event_time
+from engagekit.functions.times import parse_event_time
 from engagekit.plans.activity import ACTIVITY_COLUMNS, attach_events
-from engagekit.plans.cleaning import ENGAGEMENT_COLUMNS, clean_posts
+from engagekit.plans.cleaning import ENGAGEMENT_COLUMNS, clean_engagement, clean_posts, scored_only
 from engagekit.plans.merge import landed_days
-from engagekit.sources.files import STORED_CODEC
+from engagekit.sources.files import STORED_CODEC, read_parquet, write_parquet
 from engagekit.sources.landing import with_export_day
 from engagekit.sources.schemas import ENGAGEMENT_SCHEMA, POSTS_SCHEMA, REQUIRED_COLUMNS
 
@@ -187,52 +189,96 @@ def ingest_both(spark: SparkSession, posts_dir: str, events_dir: str, users: Dat
     _run(query)
 
 
-def _replace_table(path: str):
+_SPANS_SCHEMA = T.StructType([T.StructField("file", T.StringType()), T.StructField("first_us", T.LongType()),
+                               T.StructField("last_us", T.LongType()), T.StructField("batch", T.LongType())])
+
+
+def ids_of_earlier_batches(batch: DataFrame, batch_id: int, spans_dir: str) -> DataFrame | None:
+    """Ids in the files of earlier batches that this batch may repeat, None if there are none.
+
+    Stores the span of export time of each ``file`` of the batch. Repeats share their export
+    time, so only earlier files whose span meets that of the batch are read again; landed
+    files have to stay. A batch that is tried again replaces what it stored before.
+    """
+    spark, exported = batch.sparkSession, F.unix_micros("exported_at")
+    write_parquet(batch.groupBy("file").agg(F.min(exported).alias("first_us"), F.max(exported).alias("last_us")),
+                  f"{spans_dir}/batch={batch_id}")
+    if batch_id == 0:
+        return None
+    spans = read_parquet(spark, spans_dir, _SPANS_SCHEMA)
+    first, last = spans.where(F.col("batch") == batch_id).agg(F.min("first_us"), F.max("last_us")).first()
+    if first is None:
+        return None
+    met = spans.where((F.col("batch") < batch_id) & (F.col("last_us") >= first) & (F.col("first_us") <= last))
+    files = [unquote(row.file) for row in met.select("file").collect()]
+    if not files:
+        return None
+    earlier = spark.read.schema(ENGAGEMENT_SCHEMA).parquet(*files).where(exported.between(first, last))
+    return clean_engagement(earlier, columns=["engagement_id"], unique=False)
+
+
+def _keep_sums(spark: SparkSession, landing_dir: str, enriched_posts: DataFrame, table_dir: str, settings: StreamSettings,
+               columns: Callable[[DataFrame], DataFrame], keys: list[str], sums: dict[str, Column],
+               finish: Callable[[DataFrame], DataFrame] = lambda table: table) -> None:
+    """Keep a table of ``sums`` of activity per ``keys``, put in its form by ``finish`` and rewritten each batch.
+
+    ``columns`` reduces clean events to engagement_id, post_id and what is summed up, so that
+    little is shuffled. No memory grows with the number of ids: repeats are looked up in the
+    landed files. The sums of each batch are stored in the checkpoint folder, and the table
+    adds them up.
+    """
+    spans_dir, sums_dir = f"{settings.checkpoint_dir}/file_spans", f"{settings.checkpoint_dir}/sums"
+    posts = enriched_posts.select("post_id", "category")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The whole result table is rewritten from the aggregation state, so
-        # replaying a batch after a failure writes the same table again.
-        batch.write.mode("overwrite").parquet(path)
-    return write
+        seen = ids_of_earlier_batches(batch, batch_id, spans_dir)
+        events = scored_only(clean_engagement(batch, keep_export_time=True, unique=False))
+        rows = attach_events(posts, unseen_rows(columns(events), seen))
+        added = rows.groupBy(*keys).agg(*[c.alias(name) for name, c in sums.items()])
+        write_parquet(added, f"{sums_dir}/batch={batch_id}")
+        stored = read_parquet(spark, sums_dir, T.StructType([*added.schema.fields, T.StructField("batch", T.LongType())]))
+        write_parquet(finish(stored.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in sums])), table_dir)
+
+    events = read_engagement_stream(spark, landing_dir, settings).select("*", F.col("_metadata.file_path").alias("file"))
+    query = (events.writeStream.option("checkpointLocation", settings.checkpoint_dir)
+             .foreachBatch(write).trigger(availableNow=True).start())
+    _run(query)
 
 
 def category_totals(spark: SparkSession, landing_dir: str, enriched_posts: DataFrame,
                     table_dir: str, settings: StreamSettings) -> None:
     """Keep running score totals per category in a table rewritten each batch."""
-    rows = activity_stream(read_engagement_stream(spark, landing_dir, settings), enriched_posts)
-    totals = rows.groupBy("category").agg(
-        F.sum("engagement_score").cast("bigint").alias("total_engagement_score"))
-    query = (totals.writeStream.outputMode("complete")
-             .option("checkpointLocation", settings.checkpoint_dir)
-             .foreachBatch(_replace_table(table_dir)).trigger(availableNow=True).start())
-    _run(query)
+    _keep_sums(spark, landing_dir, enriched_posts, table_dir, settings,
+               lambda events: events.select("engagement_id", "post_id", "engagement_score"), ["category"],
+               {"total_engagement_score": F.sum("engagement_score").cast("bigint")})
 
 
 #: Hours after a window's end during which export time still counts a row.
 ALLOWED_LATENESS_HOURS = 48
 
 
-def _late_flag(window_start: Column, lateness_hours: int) -> Column:
-    close_us = (epoch_micros_of_wall_clock(window_start)
-                + F.lit((1 + lateness_hours) * 3_600_000_000))
-    return F.unix_micros("exported_at") >= close_us
-
-
 def hourly_windows(spark: SparkSession, landing_dir: str, enriched_posts: DataFrame,
                    table_dir: str, settings: StreamSettings,
                    lateness_hours: int = ALLOWED_LATENESS_HOURS) -> None:
     """Hourly events and score per category by event time; rows exported after
     the window's end plus ``lateness_hours`` are counted as late, not dropped."""
-    rows = activity_stream(read_engagement_stream(spark, landing_dir, settings), enriched_posts)
-    timed = (rows.withColumn("event_time", parse_event_time("timestamp"))
-             .where(F.col("event_time").isNotNull())
-             .withColumn("window_start", hour_start("event_time")))
-    late = _late_flag(F.col("window_start"), lateness_hours)
-    windows = timed.groupBy("window_start", "category").agg(
-        F.count_if(~late).alias("events"),
-        F.coalesce(F.sum(F.when(~late, F.col("engagement_score"))), F.lit(0))
-        .cast("bigint").alias("total_score"),
-        F.count_if(late).alias("late_events"))
-    query = (windows.writeStream.outputMode("complete")
-             .option("checkpointLocation", settings.checkpoint_dir)
-             .foreachBatch(_replace_table(table_dir)).trigger(availableNow=True).start())
-    _run(query)
+    def columns(events: DataFrame) -> DataFrame:
+        # Hours are counted from 1970 by the wall clock, so a row carries a number and its text is
+        # parsed once. Rows without a time share the hour NULL, which ``windows`` leaves out.
+        time = F.col("event_time")
+        hours = events.withColumn("event_time", parse_event_time("timestamp")).withColumn(
+            "hour", F.unix_date(time.cast("date")).cast("bigint") * 24 + F.hour(time))
+        closed = (F.col("hour") + 1 + lateness_hours) * 3_600_000_000
+        return hours.select("engagement_id", "post_id", "engagement_score", "hour",
+                            (F.unix_micros("exported_at") >= closed).alias("late"))
+
+    def windows(table: DataFrame) -> DataFrame:
+        day = F.date_from_unix_date(F.floor(F.col("hour") / 24).cast("int"))
+        start = F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), F.pmod("hour", F.lit(24)).cast("int"), F.lit(0), F.lit(0))
+        return table.where(F.col("hour").isNotNull()).select(start.alias("window_start"), "category", *sums)
+
+    late = F.col("late")
+    sums = {"events": F.count_if(~late),
+            "total_score": F.coalesce(F.sum(F.when(~late, F.col("engagement_score"))), F.lit(0)).cast("bigint"),
+            "late_events": F.count_if(late)}
+    _keep_sums(spark, landing_dir, enriched_posts, table_dir, settings, columns, ["hour", "category"], sums, windows)

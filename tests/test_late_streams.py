@@ -62,3 +62,25 @@ def test_batches_by_size_do_not_follow_the_number_of_files(spark, workdir):
     jobs.ingest_activity(spark, f"{workdir}/events", posts, f"{workdir}/out", jobs.StreamSettings(f"{workdir}/checkpoint", max_bytes_per_trigger=jobs.batch_bytes()))
     assert read_parquet(spark, f"{workdir}/out").count() == 12
     assert len([f for f in os.listdir(f"{workdir}/checkpoint/commits") if f.isdigit()]) == 1
+
+
+def test_windows_count_repeats_once_over_batches_and_restarts_without_state(spark, workdir):
+    day = lambda d, hour=12: dt.datetime(2026, 1, d, hour, tzinfo=dt.timezone.utc)
+    events = [event("E1", "P11", ts="2026-01-01 11:59:59", exported_at=day(1)),
+              event("E2", "P11", etype="share", ts="01/01/2026 11:00", exported_at=day(3, 11)),
+              event("E3", "P11", ts="2026-01-01 11:30:00", exported_at=day(3)),
+              event("E4", "P11", etype="COMMENT", ts="1969-12-31 23:10:00", exported_at=day(3)),
+              event("E5", "P11", ts="no time", exported_at=day(3)), event("E6", "P12", exported_at=day(3))]
+    raw = exports(spark, [post("P1001")], events, [user("U1")])
+    posts = enrich_posts(cleaning.clean_posts(raw.posts), cleaning.clean_users(raw.users))
+    landing, settings = f"{workdir}/landed events", jobs.StreamSettings(f"{workdir}/windows_ck", max_files_per_trigger=1)
+    totals = jobs.StreamSettings(f"{workdir}/totals_ck", max_files_per_trigger=1)
+    # The second and third landing repeat rows of the first, in files of their own.
+    for ids in ("'E1', 'E3'", "'E1', 'E2', 'E3', 'E5'", "'E3', 'E4', 'E6'"):
+        land_export_files(raw.engagement.where(f"engagement_id in ({ids})"), landing, files=2)
+        jobs.hourly_windows(spark, landing, posts, f"{workdir}/windows", settings)
+        jobs.category_totals(spark, landing, posts, f"{workdir}/totals", totals)
+    assert sorted(tuple(r) for r in read_parquet(spark, f"{workdir}/windows").collect()) == [
+        (dt.datetime(1969, 12, 31, 23), "TECHNOLOGY", 0, 0, 1), (dt.datetime(2026, 1, 1, 11), "TECHNOLOGY", 2, 4, 1)]
+    assert [tuple(r) for r in read_parquet(spark, f"{workdir}/totals").collect()] == [("TECHNOLOGY", 8)]
+    assert not os.path.exists(f"{workdir}/windows_ck/state") and not os.path.exists(f"{workdir}/totals_ck/state")
