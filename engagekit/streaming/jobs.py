@@ -33,7 +33,7 @@ from engagekit.functions.times import parse_event_time
 from engagekit.plans.activity import ACTIVITY_COLUMNS, attach_events
 from engagekit.plans.cleaning import ENGAGEMENT_COLUMNS, clean_engagement, clean_posts, scored_only
 from engagekit.plans.merge import landed_days
-from engagekit.sources.files import STORED_CODEC, read_parquet, write_parquet
+from engagekit.sources.files import STORED_CODEC, exists, read_parquet, write_parquet
 from engagekit.sources.landing import with_export_day
 from engagekit.sources.schemas import ENGAGEMENT_SCHEMA, POSTS_SCHEMA, REQUIRED_COLUMNS
 
@@ -201,6 +201,8 @@ def ids_of_earlier_batches(batch: DataFrame, batch_id: int, spans_dir: str) -> D
     files have to stay. A batch that is tried again replaces what it stored before.
     """
     spark, exported = batch.sparkSession, F.unix_micros("exported_at")
+    if batch_id > 0 and not exists(spark, f"{spans_dir}/batch={batch_id - 1}"):
+        raise ValueError(f"{spans_dir} lacks earlier batches: start again with a new checkpoint folder")
     write_parquet(batch.groupBy("file").agg(F.min(exported).alias("first_us"), F.max(exported).alias("last_us")),
                   f"{spans_dir}/batch={batch_id}")
     if batch_id == 0:

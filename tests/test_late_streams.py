@@ -3,6 +3,9 @@
 import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from engagekit.plans import cleaning
 from engagekit.plans.activity import build_activity, enrich_posts
 from engagekit.sources.files import read_parquet
@@ -84,3 +87,9 @@ def test_windows_count_repeats_once_over_batches_and_restarts_without_state(spar
         (dt.datetime(1969, 12, 31, 23), "TECHNOLOGY", 0, 0, 1), (dt.datetime(2026, 1, 1, 11), "TECHNOLOGY", 2, 4, 1)]
     assert [tuple(r) for r in read_parquet(spark, f"{workdir}/totals").collect()] == [("TECHNOLOGY", 8)]
     assert not os.path.exists(f"{workdir}/windows_ck/state") and not os.path.exists(f"{workdir}/totals_ck/state")
+
+
+def test_a_checkpoint_without_earlier_batches_is_refused(spark, workdir):
+    batch = exports(spark, [], [event("E1", "P11")], []).engagement.withColumn("file", F.lit("f"))
+    with pytest.raises(ValueError, match="new checkpoint folder"):
+        jobs.ids_of_earlier_batches(batch, 3, f"{workdir}/spans")
