@@ -88,7 +88,7 @@ def _tokenised(definition: str, end_id: int) -> Callable[[Iterator[pa.RecordBatc
     def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(definition)
         for batch in in_parts(batches):
-            ids = list(words.texts(batch["text"].to_pylist(), end))
+            ids = list(words.texts(batch["text"], end))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([len(x) // ID_BYTES for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                 ["doc_id", "doc_tokens", "ids"])
@@ -98,7 +98,7 @@ def _tokenised(definition: str, end_id: int) -> Callable[[Iterator[pa.RecordBatc
 def _cut(plan: np.ndarray, used: int, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each document's pieces: its whole windows, a sequence each, then its rest."""
-        for batch in batches:
+        for batch in in_parts(batches):
             tokens, rank, windows_before = (batch[c].to_numpy() for c in ("doc_tokens", "rank", "windows_before"))
             whole, rest = np.divmod(tokens, window)
             pieces = whole + (rest > 0)

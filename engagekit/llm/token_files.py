@@ -116,7 +116,7 @@ def _blocks(definition: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]]
         words = encoder(definition)
         doc_ids, ids, size = [], [], 0
         for batch in in_parts(batches):
-            for doc_id, found in zip(batch["doc_id"].to_pylist(), words.texts(batch["text"].to_pylist(), end)):
+            for doc_id, found in zip(batch["doc_id"].to_pylist(), words.texts(batch["text"], end)):
                 doc_ids.append(doc_id)
                 ids.append(found)
                 size += len(ids[-1]) // 4

@@ -12,6 +12,8 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import CharDelimiterSplit
 
+from engagekit.llm.hashing import text_runs
+
 #: A character that is a word with an id of its own when spaces surround it.
 SEPARATOR = "\0"
 #: Letters that stay letters, one for one, when a tokenizer composes or lower-cases them.
@@ -19,12 +21,12 @@ LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
 SIMPLE = re.compile(f" ?[{LETTERS}]+")
 #: Pieces whose ids a Python worker remembers.
 PIECES = 400_000
-#: Characters of texts that are cut together, and new pieces that are encoded together.
-TEXT_RUN = 8_000_000
+#: Bytes of texts that are cut together, and new pieces that are encoded together.
+TEXT_RUN = 2_000_000
 PIECE_RUN = 100
 WORD_RUN = 1000
 #: Rows of a batch that are held as Python objects at a time.
-ROWS = 2500
+ROWS = 500
 
 #: Kinds of UTF-8 bytes. ODD ones may begin a space that is not ASCII; OTHER ones belong to any other such character.
 ODD, OTHER, LETTER, DIGIT, MARK, QUOTE, SPACE, BREAK = range(8)
@@ -164,11 +166,12 @@ class Encoder:
                 self.pieces[piece] = data[start:end - gap]
                 start = end
 
-    def joined(self, texts: list[bytes]) -> Iterator[bytes]:
-        """The ids of each of some texts, whose pieces are looked up together."""
-        data, sizes = b"".join(texts), np.array([len(text) for text in texts])
-        ends = np.cumsum(sizes)
-        places = np.append(cuts(data, (ends - sizes)[sizes > 0]), len(data)).astype(np.int32)
+    def joined(self, data: bytes, bounds: np.ndarray) -> Iterator[bytes]:
+        """The ids of each of some texts, whose pieces are looked up together.
+
+        ``data`` has the texts one after the other, ``bounds`` where each starts and the last ends.
+        """
+        places = np.append(cuts(data, bounds[:-1][np.diff(bounds) > 0]), len(data)).astype(np.int32)
         pieces = pa.StringArray.from_buffers(len(places) - 1, pa.py_buffer(places), pa.py_buffer(data)).dictionary_encode()
         different = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self.pieces.get, different))
@@ -178,25 +181,17 @@ class Encoder:
             found[at] = self.pieces[different[at]]
         while len(self.pieces) > PIECES:
             self.pieces.popitem()
-        count = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        first, which = np.cumsum(count) - count, pieces.indices.to_numpy()
-        counts = count[which]
-        until = np.append(0, np.cumsum(counts))
-        ids = np.frombuffer(b"".join(found), "<u4")[np.arange(until[-1]) + np.repeat(first[which] - until[:-1], counts)]
-        bounds = until[np.searchsorted(places, np.append(0, ends))].tolist()
-        for start, end in zip(bounds, bounds[1:]):
-            yield ids[start:end].tobytes()
-
-    def texts(self, texts: list[str | None], end: bytes = b"") -> Iterator[bytes]:
+        ids = pa.array(found, pa.large_binary()).take(pieces.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[np.searchsorted(places, bounds)].tolist()
+        every = memoryview(ids.buffers()[2])
+        for start, end in zip(ends, ends[1:]):
+            yield every[start:end].tobytes()
+
+    def texts(self, texts: pa.Array | list[str | None], end: bytes = b"") -> Iterator[bytes]:
         """The ids of each text, null as empty, with ``end`` after them."""
-        run, size = [], 0
-        for at, text in enumerate(texts, 1):
-            run.append((text or "").encode())
-            size += len(run[-1])
-            if size >= TEXT_RUN or at == len(texts):
-                for ids in self.joined(run) if size else [b""] * len(run):
-                    yield ids + end
-                run, size = [], 0
+        for first, last, data, bounds in text_runs(pa.array(texts, pa.string()), TEXT_RUN):
+            for ids in self.joined(data.tobytes(), bounds) if len(data) else [b""] * (last - first):
+                yield ids + end
 
 
 @lru_cache(maxsize=2)

@@ -3,6 +3,7 @@
 import os
 import random
 import tempfile
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -48,6 +49,18 @@ def test_pieces_are_shared_by_texts_and_cut_where_the_tokenizer_parts_them(name)
     assert [np.frombuffer(x, "<u4").tolist() for x in encoder.texts(texts)] == [x.ids for x in plain.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_memory_for_encoding_does_not_grow_with_the_texts_of_a_batch():
+    encoder = Encoder(tokenizer_definition("word_bpe_49k.json"))
+    peaks = []
+    for copies in (1000, 1000, 4000):
+        texts = ["one word, 12 words. " * 100] * copies
+        tracemalloc.start()
+        assert sum(1 for _ in encoder.texts(texts)) == copies
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[2] < 1.5 * peaks[1]
+
+
 def test_packed_pieces_make_up_documents_and_windows(docs, texts, none):
     definition = tokenizer_definition("word_bpe_49k.json")
     found = packed_sequences(docs, definition, window=256).collect()
